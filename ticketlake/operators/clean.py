@@ -40,6 +40,8 @@ def normalize_keys(messages: DataFrame, value_col: str = "value", out_col: str =
 
     Keys are canonicalised; when several keys of one object collide, the one
     written last wins.  Empty, malformed or non-object JSON gives NULL.
+    Entries are sorted by (key, position) and each entry is kept when the next
+    one has another key, which is linear in the number of keys.
     """
     entries = F.map_entries(F.from_json(F.col(value_col), "map<string,string>"))
     keyed = F.transform(
@@ -52,12 +54,15 @@ def normalize_keys(messages: DataFrame, value_col: str = "value", out_col: str =
     )
     tmp = f"__{out_col}_sorted"
     df = messages.withColumn(tmp, F.array_sort(keyed))
-    last_per_key = F.filter(
+    pairs = F.zip_with(
         F.col(tmp),
-        lambda e, i: (i == F.size(F.col(tmp)) - 1)
-        | (F.try_element_at(F.col(tmp), i + 2)["field"] != e["field"]),
+        F.slice(F.col(tmp), 2, F.greatest(F.size(F.col(tmp)), F.lit(1))),
+        lambda cur, nxt: F.when(
+            nxt.isNull() | (nxt["field"] != cur["field"]),
+            F.struct(cur["field"].alias("field"), cur["value"].alias("value")),
+        ),
     )
-    fields = F.transform(last_per_key, lambda e: F.struct(e["field"].alias("field"), e["value"].alias("value")))
+    fields = F.filter(pairs, lambda e: e.isNotNull())
     return df.withColumn(out_col, fields).drop(tmp)
 
 
@@ -85,7 +90,7 @@ def filter_closed(df: DataFrame, states: Iterable[str] = CLOSED_STATES) -> DataF
 
 def parse_timestamp(text: Column) -> Column:
     """ISO date-time text to ``timestamp_ntz``; anything else is NULL."""
-    return F.when(text.rlike(ISO_TIMESTAMP), F.try_cast(text, "timestamp_ntz"))
+    return F.when(text.rlike(ISO_TIMESTAMP), text.try_cast("timestamp_ntz"))
 
 
 def parse_timestamps(df: DataFrame, cols: Sequence[str] = BUSINESS_TIMESTAMPS) -> DataFrame:
@@ -93,18 +98,18 @@ def parse_timestamps(df: DataFrame, cols: Sequence[str] = BUSINESS_TIMESTAMPS) -
 
 
 def _number(text: Column) -> Column:
-    d = F.try_cast(text, "double")
+    d = text.try_cast("double")
     return F.when(~F.isnan(d) & (F.abs(d) != F.lit(float("inf"))), d)
 
 
 def truncated_int(text: Column) -> Column:
     """Text read as a number and truncated toward zero; non-numbers are NULL."""
-    return F.try_cast(_number(text), "int")
+    return _number(text).try_cast("int")
 
 
 def rounded_int(text: Column) -> Column:
     """Text read as a number and rounded half to even; non-numbers are NULL."""
-    return F.try_cast(F.bround(_number(text), 0), "int")
+    return F.bround(_number(text), 0).try_cast("int")
 
 
 def cast_measures(df: DataFrame) -> DataFrame:
@@ -120,7 +125,7 @@ def encode_sla_flag(flag: Column) -> Column:
         F.when(flag.isNull(), F.lit(0))
         .when(flag == F.lit("Oui"), F.lit(1))
         .when(flag == F.lit("Non"), F.lit(0))
-        .otherwise(F.try_cast(flag, "int"))
+        .otherwise(flag.try_cast("int"))
     )
 
 

@@ -1,0 +1,52 @@
+"""Versioned snapshots of a table on plain Parquet.
+
+Plain Parquet has no MERGE, so a keyed merge writes a whole new version
+``<root>/v=<version>`` and never overwrites the version it reads.  A version
+counts once Spark's commit marker ``_SUCCESS`` is present, so a job that dies
+mid-write leaves no half table behind; rewriting the same version (a replayed
+micro-batch) is idempotent.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+
+def _fs(spark: SparkSession, root: str):
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(root)
+    return path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), path, jvm
+
+
+def committed_versions(spark: SparkSession, root: str) -> list[int]:
+    """Versions under ``root`` whose write has committed, ascending."""
+    fs, path, jvm = _fs(spark, root)
+    if not fs.exists(path):
+        return []
+    out = []
+    for status in fs.listStatus(path):
+        name = status.getPath().getName()
+        if status.isDirectory() and name.startswith("v="):
+            marker = jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")
+            if fs.exists(marker):
+                out.append(int(name[2:]))
+    return sorted(out)
+
+
+def version_path(root: str, version: int) -> str:
+    return f"{root.rstrip('/')}/v={version:012d}"
+
+
+def latest_version(spark: SparkSession, root: str, before: int | None = None) -> int | None:
+    versions = [v for v in committed_versions(spark, root) if before is None or v < before]
+    return versions[-1] if versions else None
+
+
+def read_version(spark: SparkSession, root: str, version: int) -> DataFrame:
+    return spark.read.parquet(version_path(root, version))
+
+
+def write_version(df: DataFrame, root: str, version: int) -> str:
+    path = version_path(root, version)
+    df.write.mode("overwrite").parquet(path)
+    return path
