@@ -143,15 +143,21 @@ def type_ticket_record(df: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     )
 
 
-def clean_messages(messages: DataFrame, at: Column | None = None, states: Iterable[str] = CLOSED_STATES) -> DataFrame:
+def clean_messages(
+    messages: DataFrame,
+    at: Column | None = None,
+    states: Iterable[str] = CLOSED_STATES,
+    keep: Sequence[str] = ("msg_offset",),
+) -> DataFrame:
     """Row messages to typed, closed ticket records, one row per kept message.
 
-    Keeps ``msg_offset``; rows with a NULL ticket number are kept.
+    Keeps the ``keep`` columns (the log position by default); rows with a
+    NULL ticket number are kept.
     """
-    decoded = decode_payload(normalize_keys(messages), keep=["msg_offset"])
+    decoded = decode_payload(normalize_keys(messages), keep=list(keep))
     closed = filter_closed(decoded, states)
     typed = cast_measures(parse_timestamps(closed))
-    return stamp_lineage(typed, at).select("msg_offset", *TICKET_NAMES)
+    return stamp_lineage(typed, at).select(*keep, *TICKET_NAMES)
 
 
 # --- Reports' helpers ------------------------------------------------------
