@@ -43,7 +43,13 @@ def normalize_keys(messages: DataFrame, value_col: str = "value", out_col: str =
     Entries are sorted by (key, position) and each entry is kept when the next
     one has another key, which is linear in the number of keys.
     """
-    entries = F.map_entries(F.from_json(F.col(value_col), "map<string,string>"))
+    return normalize_map(messages, F.from_json(F.col(value_col), "map<string,string>"), out_col)
+
+
+def normalize_map(df: DataFrame, fields: Column, out_col: str = "fields") -> DataFrame:
+    """Canonical (field, value) entries of a title -> text map; the last colliding key wins."""
+    messages = df
+    entries = F.map_entries(fields)
     keyed = F.transform(
         entries,
         lambda e, i: F.struct(
