@@ -40,3 +40,44 @@ def test_report_matches_sql(spark, job, sql, which):
 
     data_dir = os.path.join(data_root(), which)
     assert_same_rows(job(spark, data_dir), duck(data_dir), sql)
+
+
+def test_filtered_export_matches_sql(spark, sf001):
+    assert_same_rows(R.filtered_export_job(spark, sf001), duck(sf001), R.FILTERED_EXPORT_SQL)
+
+
+def test_report_pack_equals_single_reports(spark, sf001):
+    from pyspark.sql import functions as F
+
+    from ticketlake.operators import reports
+
+    t = spark.read.parquet(f"{sf001}/tickets.parquet")
+    pack, breaches = reports.report_pack(t, None, R.YEARS, R.PERIODS)
+    top = reports.top_sites(t, None, R.YEARS, R.PERIODS)
+    got = pack.filter(F.col("report") == "top_sites").select("client", "category", "n", "rank")
+    assert sorted(got.collect()) == sorted(top.select("client", "site_client", "n", "rank").collect())
+    inc = reports.monthly_incidents(t, None, R.YEARS, R.PERIODS)
+    got = pack.filter(F.col("report") == "monthly_incidents").select("client", "year", "month", "n")
+    assert sorted(got.collect()) == sorted(inc.collect())
+    assert breaches.count() == reports.sla_breaches(t, None, R.YEARS, R.PERIODS).count()
+
+
+def test_period_keys(spark):
+    from pyspark.sql import functions as F
+
+    from ticketlake.functions.periods import period_key
+
+    labels = ["2024-03", "03/2024", "févr. 24", "Mai", "x", "Juillet (25)", " 2023/11 ", "2024-13"]
+    df = spark.createDataFrame([(x,) for x in labels], "label string")
+    got = [r[0] for r in df.select(period_key(F.col("label"))).collect()]
+    assert got == [202403, 202403, 202402, 210005, None, 202507, 202311, None]
+
+
+def test_period_tokens():
+    from ticketlake.functions.periods import extract_months, report_months
+
+    assert report_months([" t2 ", "T1"]) == list(range(1, 7))
+    assert report_months(["x"]) == list(range(1, 13))
+    assert report_months(["T1", "Année"]) == [1, 2, 3]
+    assert extract_months(["x"]) == []
+    assert extract_months(["T1", "Année"]) == list(range(1, 13))

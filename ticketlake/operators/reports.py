@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from ticketlake.functions.periods import FRENCH_MONTHS, report_months
 from ticketlake.functions.policy import DEFAULT_POLICY, Policy, is_incident, responsibility, sla_status
+from ticketlake.sources.tables import checkpoint_root
 
 # Columns the reports read from the ticket table.
 REPORT_COLUMNS = [
@@ -322,3 +323,126 @@ def year_over_year(
         F.format_string("%s (%02d)", F.element_at(names, F.col("month")), F.col("year") % 100).alias("label"),
         *[F.col(f"n{i}").cast("long").alias(sev.lower()) for i, sev in enumerate(policy.severities)],
     )
+
+
+def report_pack(
+    tickets: DataFrame,
+    client: str | None,
+    years: Sequence[int],
+    periods: Sequence[str] | None,
+    policy: Policy = DEFAULT_POLICY,
+    top: dict[str, int] | None = None,
+) -> tuple[DataFrame, DataFrame]:
+    """The ten aggregate reports of one scope in long form, plus the breach list.
+
+    One scan and one shuffle: a single aggregation over grouping sets — (client)
+    carries the zero-filled monthly grids as conditional counts, and (client,
+    value) sets carry the distributions and rankings.  Rows are
+    ``(report, client, year, month, category, rank, n)``.
+    """
+    top = top or {"service": 5, "niveau_resolution": 5, "site_client": 10, "famille_probleme": 10}
+    names = {
+        "service": "top_services",
+        "niveau_resolution": "top_resolution_levels",
+        "site_client": "top_sites",
+        "famille_probleme": "top_problems",
+    }
+    months = report_months(periods)
+    years = list(years)
+    in_scope = scope_filter(years, periods, client)
+    base = _clients(tickets, client).select(
+        "client",
+        in_scope.alias("__in"),
+        is_incident(F.col("type_ticket")).alias("__inc"),
+        F.col("year_cloture").alias("__y"),
+        F.month("date_cloture").alias("__m"),
+        F.col("criticite"),
+        responsibility(F.col("famille_probleme"), policy).alias("party"),
+        sla_status(F.col("criticite"), F.col("duree_traitement_mn_oceane"), F.col("famille_probleme"), policy).alias(
+            "status"
+        ),
+        "service",
+        "niveau_resolution",
+        "site_client",
+        "famille_probleme",
+    )
+    value_cols = ["criticite", "party", "status", *top]
+    cell = F.col("__y").isin(years) & F.col("__m").isNotNull()
+    grids = {
+        "monthly_incidents": [(None, F.col("__inc"))],
+        "monthly_severity": [(s, F.col("__inc") & (F.col("criticite") == F.lit(s))) for s in policy.severities],
+        "monthly_responsibility": [(p, F.col("party") == F.lit(p)) for p in policy.parties],
+    }
+    aggs = [F.count_if(F.col("__in")).alias("n")]
+    cells = []
+    for report, cats in grids.items():
+        for y in years:
+            for m in months:
+                for label, cond in cats:
+                    name = f"g{len(aggs)}"
+                    aggs.append(F.count_if(cell & (F.col("__y") == y) & (F.col("__m") == m) & cond).alias(name))
+                    cells.append((report, y, m, label, name))
+    sets = [["client"]] + [["client", c] for c in value_cols]
+    grouped = base.groupingSets(sets, "client", *value_cols).agg(
+        *aggs, *[F.grouping(c).alias(f"__g_{c}") for c in value_cols]
+    )
+    if client is not None:
+        grouped = grouped.filter(F.col("client") == F.lit(client))
+    # The aggregate is small (per client and value) and feeds ten reports:
+    # materialise it once in the shared checkpoint folder so the tickets are
+    # scanned once and a lost executor does not recompute the scan.
+    checkpoint_root(grouped.sparkSession)
+    grouped = grouped.checkpoint(eager=True)
+
+    per_client = grouped.filter(F.greatest(*[F.col(f"__g_{c}") for c in value_cols]) == 1)
+    per_client = per_client.filter(F.least(*[F.col(f"__g_{c}") for c in value_cols]) == 1)
+    monthly = per_client.select(
+        "client",
+        F.inline(
+            F.array(
+                *[
+                    F.struct(
+                        F.lit(r).alias("report"),
+                        F.lit(y).cast("int").alias("year"),
+                        F.lit(m).cast("int").alias("month"),
+                        F.lit(label).cast("string").alias("category"),
+                        F.lit(None).cast("int").alias("rank"),
+                        F.col(name).alias("n"),
+                    )
+                    for r, y, m, label, name in cells
+                ]
+            )
+        ),
+    )
+
+    def value_set(c):
+        others = [F.col(f"__g_{o}") == 1 for o in value_cols if o != c]
+        cond = F.col(f"__g_{c}") == 0
+        for o in others:
+            cond = cond & o
+        return grouped.filter(cond & (F.col("n") > 0) & F.col(c).isNotNull()).select(
+            "client", F.col(c).alias("category"), "n"
+        )
+
+    parts = [monthly.select("report", "client", "year", "month", "category", "rank", "n")]
+    for c, report in [("criticite", "severity_distribution"), ("party", "responsibility_distribution"),
+                      ("status", "sla_compliance")]:
+        parts.append(
+            value_set(c).select(
+                F.lit(report).alias("report"), "client", F.lit(None).cast("int").alias("year"),
+                F.lit(None).cast("int").alias("month"), "category", F.lit(None).cast("int").alias("rank"), "n",
+            )
+        )
+    for c, k in top.items():
+        ranked = top_values(value_set(c).withColumnRenamed("category", c), c, k)
+        parts.append(
+            ranked.select(
+                F.lit(names[c]).alias("report"), "client", F.lit(None).cast("int").alias("year"),
+                F.lit(None).cast("int").alias("month"), F.col(c).alias("category"),
+                F.col("rank").cast("int").alias("rank"), "n",
+            )
+        )
+    pack = parts[0]
+    for p in parts[1:]:
+        pack = pack.unionByName(p)
+    return pack, sla_breaches(tickets, client, years, periods, policy)

@@ -287,3 +287,37 @@ WHERE contains(lower(coalesce(client, '')), 'istantis')
   AND contains(lower(coalesce(description, '')), 'routeur')
   AND contains(lower(coalesce(CAST(year_cloture AS VARCHAR), '')), '202')
 """
+
+
+def report_pack_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten aggregate reports of the standard scope in long form (one scan)."""
+    pack, _breaches = reports.report_pack(_tickets(spark, data_dir), None, YEARS, PERIODS)
+    return pack
+
+
+def period_label_order_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sort keys of the month labels found in edited rows and sheet preambles."""
+    from ticketlake.functions.periods import period_key
+
+    edits = read_table(spark, data_dir, "ticket_edits").select(
+        F.get_json_object("new_row", "$.Month_clos").alias("label")
+    )
+    sheets = read_table(spark, data_dir, "sheet_rows").filter(F.col("row_idx") < 3).select(
+        F.try_element_at("cells", F.lit(1)).alias("label")
+    )
+    labels = edits.unionByName(sheets).filter(F.col("label").isNotNull()).distinct()
+    return labels.select("label", period_key(F.col("label")).alias("period_key"))
+
+
+def filtered_export_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write one CSV extract per client and closing year; return the rows written."""
+    from ticketlake.sources.export import export_filtered
+    from ticketlake.sources.tables import work_path
+
+    extract = clean.raw_data(_tickets(spark, data_dir), None, YEARS, None).filter(F.col("client").isNotNull())
+    return export_filtered(extract, work_path(spark, "exports"))
+
+FILTERED_EXPORT_SQL = f"""
+SELECT {_TICKET_COLS.format(year="CAST(year(date_cloture) AS INTEGER)")}, {_MONTH_NAME} AS month_clos
+FROM tickets WHERE client IS NOT NULL AND year_cloture IN (2024, 2025)
+"""
