@@ -35,25 +35,64 @@ ISO_TIMESTAMP = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d+)?$"
 # --- Row messages ----------------------------------------------------------
 
 
-def normalize_keys(messages: DataFrame, value_col: str = "value", out_col: str = "fields") -> DataFrame:
+# Largest number of distinct sheet titles turned into a literal lookup map.
+MAX_TITLES = 5_000
+
+
+def title_dictionary(titles: DataFrame, max_titles: int = MAX_TITLES) -> Column | None:
+    """Literal map raw title -> canonical key over the distinct titles of a frame.
+
+    Sheet titles repeat across millions of rows but have few distinct values,
+    so canonicalising each distinct title once and looking it up is far cheaper
+    than evaluating the rules on every key.  ``titles`` has one string column.
+    Returns None (rules evaluated inline) when there are more than
+    ``max_titles`` distinct titles.
+    """
+    col = titles.columns[0]
+    distinct = titles.filter(F.col(col).isNotNull()).distinct()
+    sample = distinct.limit(max_titles + 1).select(col, canonical_key(F.col(col)).alias("k")).collect()
+    if not sample or len(sample) > max_titles:
+        return None
+    return F.create_map(*[x for r in sample for x in (F.lit(r[0]), F.lit(r[1]))])
+
+
+def normalize_keys(
+    messages: DataFrame, value_col: str = "value", out_col: str = "fields", use_dictionary: bool = True
+) -> DataFrame:
     """Add ``fields``: the payload's (canonical key, text value) entries.
 
     Keys are canonicalised; when several keys of one object collide, the one
     written last wins.  Empty, malformed or non-object JSON gives NULL.
     Entries are sorted by (key, position) and each entry is kept when the next
-    one has another key, which is linear in the number of keys.
+    one has another key, which is linear in the number of keys.  With
+    ``use_dictionary`` the distinct titles are canonicalised first (one small
+    extra pass, see :func:`title_dictionary`).
     """
-    return normalize_map(messages, F.from_json(F.col(value_col), "map<string,string>"), out_col)
+    parsed = F.from_json(F.col(value_col), "map<string,string>")
+    titles = None
+    if use_dictionary:
+        titles = title_dictionary(messages.select(F.explode(F.map_keys(parsed)).alias("title")))
+    return normalize_map(messages, parsed, out_col, titles)
 
 
-def normalize_map(df: DataFrame, fields: Column, out_col: str = "fields") -> DataFrame:
-    """Canonical (field, value) entries of a title -> text map; the last colliding key wins."""
+def normalize_map(df: DataFrame, fields: Column, out_col: str = "fields", titles: Column | None = None) -> DataFrame:
+    """Canonical (field, value) entries of a title -> text map; the last colliding key wins.
+
+    ``titles`` is an optional literal map of known titles to canonical keys;
+    titles missing from it are canonicalised inline.
+    """
     messages = df
+
+    def key_of(title: Column) -> Column:
+        if titles is None:
+            return canonical_key(title)
+        return F.coalesce(F.try_element_at(titles, title), canonical_key(title))
+
     entries = F.map_entries(fields)
     keyed = F.transform(
         entries,
         lambda e, i: F.struct(
-            canonical_key(e["key"]).alias("field"),
+            key_of(e["key"]).alias("field"),
             i.alias("pos"),
             python_number_text(e["value"]).alias("value"),
         ),
@@ -89,6 +128,22 @@ def decode_payload(df: DataFrame, fields_col: str = "fields", keep: Sequence[str
     )
 
 
+def decode_closed(
+    df: DataFrame, fields_col: str = "fields", keep: Sequence[str] = (), states: Iterable[str] = CLOSED_STATES
+) -> DataFrame:
+    """:func:`decode_payload` and :func:`filter_closed` in one pass.
+
+    The record is built once and kept or dropped by a generator instead of a
+    ``Filter``: a filter would be pushed below the projection and evaluate the
+    whole key canonicalisation a second time.
+    """
+    m = F.map_from_entries(F.col(fields_col))
+    tmp = "__payload_map"
+    rec = F.struct(*[F.col(k) for k in keep], *[F.try_element_at(F.col(tmp), F.lit(n)).alias(n) for n in TICKET_NAMES])
+    closed = F.filter(F.array(rec), lambda r: F.btrim(r["etat"]).isin(list(states)))
+    return df.withColumn(tmp, m).select(F.inline(closed))
+
+
 def filter_closed(df: DataFrame, states: Iterable[str] = CLOSED_STATES) -> DataFrame:
     """Keep rows whose ``etat`` trimmed of spaces is a closed state (case-sensitive)."""
     return df.filter(F.btrim(F.col("etat")).isin(list(states)))
@@ -160,8 +215,7 @@ def clean_messages(
     Keeps the ``keep`` columns (the log position by default); rows with a
     NULL ticket number are kept.
     """
-    decoded = decode_payload(normalize_keys(messages), keep=list(keep))
-    closed = filter_closed(decoded, states)
+    closed = decode_closed(normalize_keys(messages), keep=list(keep), states=states)
     typed = cast_measures(parse_timestamps(closed))
     return stamp_lineage(typed, at).select(*keep, *TICKET_NAMES)
 

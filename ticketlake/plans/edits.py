@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ticketlake.operators import edits as E
 from ticketlake.operators.clean import clean_messages
-from ticketlake.sources.tables import read_table
+from ticketlake.sources.tables import read_table, spread
 
 
 def _edits(spark, data_dir):
@@ -45,7 +45,7 @@ def edit_statuses_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ticket_history_replay_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    messages = clean_messages(read_table(spark, data_dir, "ticket_messages"), keep=("msg_offset", "msg_time"))
+    messages = clean_messages(spread(read_table(spark, data_dir, "ticket_messages")), keep=("msg_offset", "msg_time"))
     return E.history_replay(
         read_table(spark, data_dir, "tickets"),
         messages,
