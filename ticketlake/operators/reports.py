@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from ticketlake.functions.periods import FRENCH_MONTHS, report_months
 from ticketlake.functions.policy import DEFAULT_POLICY, Policy, is_incident, responsibility, sla_status
-from ticketlake.sources.tables import checkpoint_root
+from ticketlake.sources.tables import work_path
 
 # Columns the reports read from the ticket table.
 REPORT_COLUMNS = [
@@ -335,9 +335,11 @@ def report_pack(
 ) -> tuple[DataFrame, DataFrame]:
     """The ten aggregate reports of one scope in long form, plus the breach list.
 
-    One scan and one shuffle: a single aggregation over grouping sets — (client)
-    carries the zero-filled monthly grids as conditional counts, and (client,
-    value) sets carry the distributions and rankings.  Rows are
+    One scan and one shuffle: a single aggregation over grouping sets.  The
+    (client) set lists every client; (client, cell) sets count the monthly
+    grid cells; (client, value) sets count the distributions and rankings.
+    The aggregate is small (per client and value) and is checkpointed, then
+    each report is read from it.  Rows are
     ``(report, client, year, month, category, rank, n)``.
     """
     top = top or {"service": 5, "niveau_resolution": 5, "site_client": 10, "famille_probleme": 10}
@@ -349,15 +351,23 @@ def report_pack(
     }
     months = report_months(periods)
     years = list(years)
+    sevs = list(policy.severities)
+    parties = list(policy.parties)
     in_scope = scope_filter(years, periods, client)
+    ym = F.col("year_cloture") * 100 + F.month("date_cloture")
+    incident = is_incident(F.col("type_ticket"))
+    party = responsibility(F.col("famille_probleme"), policy)
+    sev_idx = F.array_position(F.array(*[F.lit(x) for x in sevs]), F.col("criticite"))
+    party_idx = F.array_position(F.array(*[F.lit(x) for x in parties]), party)
     base = _clients(tickets, client).select(
         "client",
         in_scope.alias("__in"),
-        is_incident(F.col("type_ticket")).alias("__inc"),
-        F.col("year_cloture").alias("__y"),
-        F.month("date_cloture").alias("__m"),
+        # One cell id per zero-filled grid cell: grid * 10^8 + (yyyymm * 10 + category).
+        F.when(in_scope & incident, ym * 10).alias("mi_cell"),
+        F.when(in_scope & incident & (sev_idx > 0), F.lit(100_000_000) + ym * 10 + sev_idx).alias("ms_cell"),
+        F.when(in_scope, F.lit(200_000_000) + ym * 10 + party_idx).alias("mr_cell"),
         F.col("criticite"),
-        responsibility(F.col("famille_probleme"), policy).alias("party"),
+        party.alias("party"),
         sla_status(F.col("criticite"), F.col("duree_traitement_mn_oceane"), F.col("famille_probleme"), policy).alias(
             "status"
         ),
@@ -366,63 +376,65 @@ def report_pack(
         "site_client",
         "famille_probleme",
     )
+    cell_cols = ["mi_cell", "ms_cell", "mr_cell"]
     value_cols = ["criticite", "party", "status", *top]
-    cell = F.col("__y").isin(years) & F.col("__m").isNotNull()
-    grids = {
-        "monthly_incidents": [(None, F.col("__inc"))],
-        "monthly_severity": [(s, F.col("__inc") & (F.col("criticite") == F.lit(s))) for s in policy.severities],
-        "monthly_responsibility": [(p, F.col("party") == F.lit(p)) for p in policy.parties],
-    }
-    aggs = [F.count_if(F.col("__in")).alias("n")]
-    cells = []
-    for report, cats in grids.items():
-        for y in years:
-            for m in months:
-                for label, cond in cats:
-                    name = f"g{len(aggs)}"
-                    aggs.append(F.count_if(cell & (F.col("__y") == y) & (F.col("__m") == m) & cond).alias(name))
-                    cells.append((report, y, m, label, name))
-    sets = [["client"]] + [["client", c] for c in value_cols]
-    grouped = base.groupingSets(sets, "client", *value_cols).agg(
-        *aggs, *[F.grouping(c).alias(f"__g_{c}") for c in value_cols]
+    keys = cell_cols + value_cols
+    sets = [["client"]] + [["client", c] for c in keys]
+    gid = F.expr("grouping_id(" + ", ".join(["client", *keys]) + ")")
+    grouped = base.groupingSets(sets, "client", *keys).agg(
+        F.count_if(F.col("__in")).alias("n"), F.count(F.lit(1)).alias("n_rows"), gid.alias("__gid")
     )
     if client is not None:
         grouped = grouped.filter(F.col("client") == F.lit(client))
-    # The aggregate is small (per client and value) and feeds ten reports:
-    # materialise it once in the shared checkpoint folder so the tickets are
-    # scanned once and a lost executor does not recompute the scan.
-    checkpoint_root(grouped.sparkSession)
-    grouped = grouped.checkpoint(eager=True)
-
-    per_client = grouped.filter(F.greatest(*[F.col(f"__g_{c}") for c in value_cols]) == 1)
-    per_client = per_client.filter(F.least(*[F.col(f"__g_{c}") for c in value_cols]) == 1)
-    monthly = per_client.select(
-        "client",
-        F.inline(
-            F.array(
-                *[
-                    F.struct(
-                        F.lit(r).alias("report"),
-                        F.lit(y).cast("int").alias("year"),
-                        F.lit(m).cast("int").alias("month"),
-                        F.lit(label).cast("string").alias("category"),
-                        F.lit(None).cast("int").alias("rank"),
-                        F.col(name).alias("n"),
-                    )
-                    for r, y, m, label, name in cells
-                ]
-            )
-        ),
+    # Materialise the small aggregate once as a table in the shared folder:
+    # the tickets are scanned once, and a lost executor does not rescan them.
+    spark = grouped.sparkSession
+    path = work_path(spark, "report-pack")
+    grouped.write.parquet(path)
+    grouped = spark.read.parquet(path)
+
+    # grouping_id bit of a column: 1 when the column is aggregated away.
+    width = len(keys)
+    all_set = (1 << width) - 1
+
+    def only(c):
+        bit = 1 << (width - 1 - keys.index(c))
+        return grouped.filter((F.col("__gid") == F.lit(all_set ^ bit)) & F.col(c).isNotNull())
+
+    # Zero-filled grids: every client, every (year, month[, category]) cell,
+    # looked up in a per-client map of the observed cells.
+    cells = None
+    for c in cell_cols:
+        part = only(c).select("client", F.col(c).cast("long").alias("cell"), F.col("n_rows").alias("n"))
+        cells = part if cells is None else cells.unionByName(part)
+    everyone = grouped.filter(F.col("__gid") == F.lit(all_set)).select(
+        "client", F.lit(None).cast("long").alias("cell"), F.lit(None).cast("long").alias("n")
+    )
+    per_client = everyone.unionByName(cells).groupBy("client").agg(
+        F.map_from_entries(F.collect_list(F.when(F.col("cell").isNotNull(), F.struct("cell", "n")))).alias("m")
     )
+    entries = []
+    for y in years:
+        for m in months:
+            code = (y * 100 + m) * 10
+            entries.append(("monthly_incidents", y, m, None, code))
+            for i, sv in enumerate(sevs, start=1):
+                entries.append(("monthly_severity", y, m, sv, 100_000_000 + code + i))
+            for i, pt in enumerate(parties, start=1):
+                entries.append(("monthly_responsibility", y, m, pt, 200_000_000 + code + i))
+
+    def sql_text(v):
+        return "CAST(NULL AS STRING)" if v is None else "'" + str(v).replace("'", "''") + "'"
+
+    grid_sql = "inline(array(" + ", ".join(
+        f"named_struct('report', '{r}', 'year', {y}, 'month', {m}, 'category', {sql_text(label)}, "
+        f"'rank', CAST(NULL AS INT), 'n', coalesce(try_element_at(m, CAST({code} AS BIGINT)), CAST(0 AS BIGINT)))"
+        for r, y, m, label, code in entries
+    ) + "))"
+    monthly = per_client.select("client", F.expr(grid_sql))
 
     def value_set(c):
-        others = [F.col(f"__g_{o}") == 1 for o in value_cols if o != c]
-        cond = F.col(f"__g_{c}") == 0
-        for o in others:
-            cond = cond & o
-        return grouped.filter(cond & (F.col("n") > 0) & F.col(c).isNotNull()).select(
-            "client", F.col(c).alias("category"), "n"
-        )
+        return only(c).filter(F.col("n") > 0).select("client", F.col(c).alias("category"), "n")
 
     parts = [monthly.select("report", "client", "year", "month", "category", "rank", "n")]
     for c, report in [("criticite", "severity_distribution"), ("party", "responsibility_distribution"),

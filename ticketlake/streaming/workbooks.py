@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from ticketlake.operators import merge, sheets
 from ticketlake.schema import BINARY_FILE_SCHEMA, BUSINESS_NAMES, KEY, TICKET_NAMES, TICKET_SCHEMA
 from ticketlake.sources import snapshots, workbook
+from ticketlake.sources.tables import spread
 
 log = logging.getLogger(__name__)
 ORDER = "__file_order"
@@ -40,13 +41,17 @@ def loadable(files: DataFrame) -> DataFrame:
     return files.filter(F.col("path").endswith(".xlsx"))
 
 
-def file_rows(files: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(legacy rows with their file order, undecodable files) of a set of files."""
+def file_rows(files: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """(legacy rows with their file order, undecodable files, decoded grid) of a set of files.
+
+    The decoded grid is persisted because it feeds both outputs; the caller
+    unpersists it when done.
+    """
     files = loadable(files)
-    decoded = workbook.workbook_rows(files)
+    decoded = workbook.workbook_rows(spread(files.select("path", "content"))).persist()
     rows = sheets.legacy_rows(workbook.grid(decoded))
     order = files.select(F.col("path").alias("file"), F.struct("modification_time", "path").alias(ORDER))
-    return rows.join(order, "file"), workbook.decode_errors(decoded)
+    return rows.join(order, "file"), workbook.decode_errors(decoded), decoded
 
 
 def merge_by_file_order(current: DataFrame, rows: DataFrame) -> DataFrame:
@@ -82,8 +87,7 @@ class WorkbookSink:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        rows, errors = file_rows(batch)
-        rows = rows.persist()
+        rows, errors, decoded = file_rows(batch)
         try:
             small = merge.broadcast_if_small(rows)
             for r in errors.collect():
@@ -100,7 +104,7 @@ class WorkbookSink:
                 current = _with_order(spark.createDataFrame([], TICKET_SCHEMA))
             snapshots.write_version(merge_by_file_order(current, small), self.table_root, version)
         finally:
-            rows.unpersist()
+            decoded.unpersist()
 
 
 def stream_workbooks(
