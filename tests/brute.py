@@ -215,3 +215,107 @@ def replay(tickets, edits, decisions, messages=()):
                 apply_edit(table, by_id[i])
                 status[i] = "approved"
     return table, status
+
+
+# --- Sheet grids ---------------------------------------------------------------
+
+
+def grid_rows(rows):
+    """file -> sorted [(row_idx, cells)] with repeated (file, row_idx) copies once."""
+    files = {}
+    for r in rows:
+        files.setdefault(r["file"], {})[r["row_idx"]] = list(r["cells"])
+    return {f: sorted(d.items()) for f, d in files.items()}
+
+
+def non_empty(cells):
+    return any(c is not None and c != "" for c in cells)
+
+
+def is_zero(text):
+    try:
+        return float(text.replace("_", "#")) == 0
+    except ValueError:
+        return False
+
+
+def grid_fields(rows):
+    out = []
+    for f, grid in grid_rows(rows).items():
+        head = next(((i, c) for i, c in grid if any(x is not None and ("ticket" in x.lower() or "etat" in x.lower()) for x in c)), None)
+        if head is None:
+            continue
+        hidx, hcells = head
+        cols, seen = [], {}
+        for pos, name in enumerate(hcells):
+            if name is None or name.strip(" ") == "":
+                continue
+            name = name.strip(" ")
+            n = seen.get(name, 0)
+            seen[name] = n + 1
+            cols.append((f"{name}_{n}" if n else name, pos))
+        key = next((p for nm, p in cols if "ticket" in nm.lower()), None)
+        for i, cells in grid:
+            if i <= hidx or not non_empty(cells):
+                continue
+            if key is not None:
+                v = cells[key] if key < len(cells) else None
+                if v is None or v == "" or is_zero(v):
+                    continue
+            out.append((f, i, {nm: (cells[p] if p < len(cells) else None) for nm, p in cols}))
+    return out
+
+
+def legacy_value(col, text):
+    if col == "gtr_respectee":
+        if text is None:
+            return 0
+        if text == "Oui":
+            return 1
+        if text == "Non":
+            return 0
+        return int(text) if re.fullmatch(r"\s*[-+]?\d+\s*", text) and abs(int(text)) < 2**31 else None
+    if text is None:
+        return None
+    if col in TIMESTAMP_COLUMNS:
+        try:
+            return dt.datetime.strptime(text, "%Y-%m-%d %H:%M:%S")
+        except ValueError:
+            return None
+    if col in TRUNCATED_INT_COLUMNS:
+        x = number(text)
+        return int(x) if x is not None and abs(x) < 2**31 else None
+    if col in DURATION_COLUMNS:
+        x = number(text)
+        return int(round(x)) if x is not None and abs(x) < 2**31 else None
+    return text
+
+
+def legacy_rows(rows, titles):
+    """(file, ticket) -> typed business row, as read from fixed-layout sheets."""
+    from ticketlake.schema import BUSINESS_NAMES
+
+    out = {}
+    for f, grid in grid_rows(rows).items():
+        head = dict(grid).get(3)
+        if head is None:
+            continue
+        pos = {}
+        for p, c in enumerate(head):
+            if c in titles and titles[c] not in pos:
+                pos[titles[c]] = p
+        if "numero_ticket" not in pos:
+            continue
+        for i, cells in grid:
+            if i <= 3 or not non_empty(cells):
+                continue
+            row = {c: (cells[pos[c]] if c in pos and pos[c] < len(cells) else None) for c in BUSINESS_NAMES}
+            if "etat" in pos and (row["etat"] is None or row["etat"].strip() != "Clos"):
+                continue
+            t = row["numero_ticket"]
+            if t is None or t.strip() == "":
+                continue
+            prev = out.get((f, t))
+            if prev is None or i > prev[0]:
+                out[(f, t)] = (i, row)
+    return {k: {c: legacy_value(c, v) for c, v in r.items()} for k, (_, r) in out.items()}
