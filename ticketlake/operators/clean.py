@@ -66,11 +66,12 @@ def normalize_keys(
     Entries are sorted by (key, position) and each entry is kept when the next
     one has another key, which is linear in the number of keys.  With
     ``use_dictionary`` the distinct titles are canonicalised first (one small
-    extra pass, see :func:`title_dictionary`).
+    extra pass, see :func:`title_dictionary`); a streaming frame always
+    evaluates the rules inline.
     """
     parsed = F.from_json(F.col(value_col), "map<string,string>")
     titles = None
-    if use_dictionary:
+    if use_dictionary and not messages.isStreaming:
         titles = title_dictionary(messages.select(F.explode(F.map_keys(parsed)).alias("title")))
     return normalize_map(messages, parsed, out_col, titles)
 
