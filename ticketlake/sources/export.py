@@ -10,12 +10,18 @@ from pyspark.sql import functions as F
 log = logging.getLogger(__name__)
 
 
+# Rows per written file: a spreadsheet sheet holds at most 1,048,576 rows.
+MAX_ROWS_PER_FILE = 1_000_000
+
+
 def export_filtered(extract: DataFrame, path: str, by=("client", "year_cloture")) -> DataFrame:
-    """Write one extract per (client, year) under ``path``; returns the rows written.
+    """Write one extract folder per (client, year) under ``path``; returns the rows written.
 
     Every file keeps all columns (the partition values are copied into
-    ``export_*`` folder columns) and a header row, no index column.  An empty
-    selection writes nothing and is reported.
+    ``export_*`` folder columns) and a header row, no index column.  Files are
+    written by all tasks in parallel and capped at ``MAX_ROWS_PER_FILE`` rows,
+    so a large client is not funnelled through one task.  An empty selection
+    writes nothing and is reported.
     """
     if extract.isEmpty():
         log.warning("export of %s skipped: the selection is empty", path)
@@ -23,9 +29,9 @@ def export_filtered(extract: DataFrame, path: str, by=("client", "year_cloture")
     folders = {f"export_{c}": F.col(c) for c in by}
     (
         extract.withColumns(folders)
-        .repartition(*folders.keys())
         .write.mode("overwrite")
         .option("header", True)
+        .option("maxRecordsPerFile", MAX_ROWS_PER_FILE)
         .partitionBy(*folders.keys())
         .csv(path)
     )
