@@ -201,3 +201,14 @@ def test_broken_payloads_give_no_fields(spark):
     rows = clean.payload_fields(df).collect()
     assert {r["msg_offset"] for r in rows} == {5}
     assert {(r["field"], r["value"]) for r in rows} == {("etat", "Clos"), ("numero_ticket", "x")}
+
+
+def test_stream_clean_equals_batch(spark, sf001):
+    root = tempfile.mkdtemp(prefix="clean-stream-")
+    src = S.stream_messages(spark, path=table_path(sf001, "ticket_messages") + "*")
+    q = (S.stream_clean(src).writeStream.format("parquet").option("path", f"{root}/out")
+         .option("checkpointLocation", f"{root}/chk").trigger(availableNow=True).start())
+    q.awaitTermination()
+    got = rows_of_spark(spark.read.parquet(f"{root}/out").drop("ingestion_timestamp"))
+    want = rows_of_spark(PI.message_clean_job(spark, sf001).drop("ingestion_timestamp"))
+    assert got == want
