@@ -1,22 +1,14 @@
-"""Shared fixtures: one local Spark session and DuckDB views over a data set."""
+"""Shared fixtures: one local Spark session and the data folders."""
 
 from __future__ import annotations
 
-import datetime as dt
-import decimal
-import math
 import os
 import tempfile
 
-import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
-from ticketlake.sources.tables import PLATFORM_TABLES, table_path
-
-
-def data_root() -> str:
-    return os.environ["TEST_DATA_DIR"]
+from helpers import data_root
 
 
 @pytest.fixture(scope="session")
@@ -46,43 +38,3 @@ def odd() -> str:
     return os.path.join(data_root(), "odd")
 
 
-def duck(data_dir: str, tables=PLATFORM_TABLES) -> duckdb.DuckDBPyConnection:
-    con = duckdb.connect()
-    con.execute("SET TimeZone = 'UTC'")
-    for name in tables:
-        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{table_path(data_dir, name)}')")
-    return con
-
-
-def _norm(v):
-    if isinstance(v, float):
-        return None if math.isnan(v) else round(v, 6)
-    if isinstance(v, decimal.Decimal):
-        return round(float(v), 6)
-    if isinstance(v, dt.datetime):
-        return v.replace(tzinfo=None)
-    if isinstance(v, (list, tuple)):
-        return tuple(_norm(x) for x in v)
-    if isinstance(v, dict):
-        return tuple(sorted((k, _norm(x)) for k, x in v.items()))
-    return v
-
-
-def _key(row):
-    return tuple((x is None, str(type(x)), x if x is not None else 0) for x in row)
-
-
-def rows_of_spark(df):
-    return sorted((tuple(_norm(v) for v in r) for r in df.collect()), key=_key)
-
-
-def rows_of_sql(con, sql):
-    return sorted((tuple(_norm(v) for v in r) for r in con.execute(sql).fetchall()), key=_key)
-
-
-def assert_same_rows(df, con, sql):
-    got = rows_of_spark(df)
-    want = rows_of_sql(con, sql)
-    assert len(got) == len(want), f"{len(got)} rows, expected {len(want)}"
-    for g, w in zip(got, want):
-        assert g == w, f"{g} != {w}"

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import brute
-from conftest import data_root, rows_of_spark
+from helpers import data_root, rows_of_spark
 from ticketlake.operators import clean
 from ticketlake.plans import edits as PE
 from ticketlake.plans import ingest as PI
@@ -30,7 +30,7 @@ def _rows(spark, d, name):
 
 
 def _table_rows(table: dict, cols=NO_STAMP):
-    from conftest import _key, _norm
+    from helpers import _key, _norm
 
     return sorted((tuple(_norm(r[c]) for c in cols) for r in table.values()), key=_key)
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from conftest import assert_same_rows, duck
+from helpers import assert_same_rows, duck
 from ticketlake.plans import reporting as R
 
 CASES = [
@@ -36,7 +36,7 @@ CASES = [
 def test_report_matches_sql(spark, job, sql, which):
     import os
 
-    from conftest import data_root
+    from helpers import data_root
 
     data_dir = os.path.join(data_root(), which)
     assert_same_rows(job(spark, data_dir), duck(data_dir), sql)
