@@ -177,7 +177,8 @@ def check_exclusive_ranges(
 ) -> DataFrame:
     """Ranges that are empty or inconsistent with the next range of their group.
 
-    Rows are ordered by lower bound, upper bound, then ``key``.  Reasons:
+    Rows are ordered by lower bound, upper bound, then ``key``, ascending with
+    NULL bounds last.  Reasons:
     'null_bound', 'not_increasing' (lower not below upper, or not at most
     when zero length is allowed) and, against the next row's lower bound,
     'overlaps_next' (gaps allowed: upper must be <= next lower),
@@ -185,7 +186,7 @@ def check_exclusive_ranges(
     The last row of a group has no next row.
     """
     by = _cols(by)
-    nxt = with_neighbour(df, by, [lower, upper, *key], [lower], "next", prefix="__next_")
+    nxt = with_neighbour(df, by, [lower, upper, *key], [lower], "next", prefix="__next_", nulls_first=False)
     lo, hi, nlo = F.col(lower), F.col(upper), F.col(f"__next_{lower}")
     increasing = (lo <= hi) if zero_length_allowed else (lo < hi)
     if gaps == "allowed":

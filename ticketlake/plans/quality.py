@@ -210,7 +210,7 @@ EXCLUSIVE_RANGES_CHECK_SQL = """
 WITH o AS (
   SELECT numero_ticket, date_creation AS lo, date_cloture AS hi,
          lead(date_creation) OVER (PARTITION BY site_client
-             ORDER BY date_creation NULLS FIRST, date_cloture NULLS FIRST, numero_ticket) AS next_lo
+             ORDER BY date_creation NULLS LAST, date_cloture NULLS LAST, numero_ticket) AS next_lo
   FROM tickets)
 SELECT numero_ticket, 'null_bound' AS reason FROM o WHERE lo IS NULL OR hi IS NULL
 UNION ALL SELECT numero_ticket, 'not_increasing' FROM o WHERE NOT (lo < hi)
