@@ -111,40 +111,44 @@ def monthly_wide(
     """
     months = report_months(periods)
     years = list(years)
-    in_scope = F.col("year_cloture").isin(years) & F.col("date_cloture").isNotNull()
-    if counted is not None:
-        in_scope = in_scope & counted
-    month = F.month("date_cloture")
-    aggs = []
-    agg_names = []
+    # Per-row cell code yyyymm, then one conditional count per (cell, category):
+    # the aggregate list is built as SQL text to keep plan construction cheap.
+    base = _clients(tickets, client).withColumn(
+        "__cell",
+        F.when(
+            F.col("year_cloture").isin(years) & F.col("date_cloture").isNotNull() & (
+                counted if counted is not None else F.lit(True)
+            ),
+            F.col("year_cloture") * 100 + F.month("date_cloture"),
+        ),
+    )
+    cat_cols = []
+    for idx, (_, cond) in enumerate(categories):
+        base = base.withColumn(f"__cat{idx}", cond)
+        cat_cols.append(f"__cat{idx}")
+    agg_sql = []
     cells = []
     for y in years:
         for m in months:
             names = []
-            for idx, (_, cond) in enumerate(categories):
+            for idx in range(len(categories)):
                 name = f"c_{y}_{m}_{idx}"
-                aggs.append(
-                    F.count_if(in_scope & (F.col("year_cloture") == y) & (month == m) & cond).alias(name)
-                )
-                agg_names.append(name)
+                agg_sql.append(f"count_if(__cell = {y * 100 + m} AND __cat{idx}) AS {name}")
                 names.append((f"n{idx}", name))
             cells.append((y, m, names))
-    base = _clients(tickets, client)
+    aggs = [F.expr(a) for a in agg_sql]
+    agg_names = [a.rsplit(" AS ", 1)[1] for a in agg_sql]
     if client is None:
         counts = base.groupBy("client").agg(*aggs)
     else:
         counts = base.agg(*aggs).select(F.lit(client).alias("client"), *agg_names)
-    grid = F.array(
-        *[
-            F.struct(
-                F.lit(y).alias("year"),
-                F.lit(m).alias("month"),
-                *[F.col(name).alias(label) for label, name in names],
-            )
-            for y, m, names in cells
-        ]
-    )
-    return counts.select("client", F.inline(grid))
+    grid = "inline(array(" + ", ".join(
+        "named_struct('year', {y}, 'month', {m}, {fields})".format(
+            y=y, m=m, fields=", ".join(f"'{label}', {name}" for label, name in names)
+        )
+        for y, m, names in cells
+    ) + "))"
+    return counts.select("client", F.expr(grid))
 
 
 def monthly_incidents(
