@@ -101,3 +101,16 @@ def test_month_only_edit_stays_pending(spark):
     t = spark.createDataFrame([_ticket(numero_ticket="TK1", client="A", duree_gel_mn=5)], TICKET_SCHEMA)
     out = edits.review_replay(t, e, d).collect()
     assert [(r["client"], r["duree_gel_mn"]) for r in out] == [("B", 5)]
+
+
+def test_failed_approvals_are_reported(spark):
+    # Made-up review grid submission that only changes the displayed month.
+    base = {"numero_ticket": "TK1", "client": "A", "Month_clos": "Mai"}
+    e = spark.createDataFrame(
+        [_edit(1, "membre", base, dict(base, Month_clos="Juin"), dt.datetime(2024, 1, 1))],
+        "edit_id long, submitted_at timestamp_ntz, utilisateur string, role string, old_row string, new_row string",
+    )
+    d = spark.createDataFrame([(1, "approve", dt.datetime(2024, 2, 1), "r")] * 2,
+                              "edit_id long, decision string, decided_at timestamp_ntz, reviewer string")
+    got = edits.failed_approvals(e, d).collect()
+    assert [(r["edit_id"], r["reason"]) for r in got] == [(1, "no ticket column changed")]
