@@ -138,11 +138,14 @@ def pack(documents: DataFrame, tokenizer_path: str, sequence_tokens: int = SEQUE
 
 
 def cut(tokens: DataFrame, sequence_tokens: int) -> DataFrame:
-    """Pieces of tokenised documents; see :func:`pack`."""
+    """Pieces of tokenised documents; see :func:`pack`.
+
+    The partition totals are broadcast: one row per input partition.
+    """
     totals = tokens.groupBy("part").agg(F.sum("n_tokens").alias("total"))
     before = F.sum("total").over(Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1))
     bases = totals.select("part", F.coalesce(before, F.lit(0)).alias("base"))
-    placed = tokens.join(bases, "part").select((F.col("base") + F.col("place")).alias("place"), "doc_id", "n_tokens", "ids")
+    placed = tokens.join(F.broadcast(bases), "part").select((F.col("base") + F.col("place")).alias("place"), "doc_id", "n_tokens", "ids")
 
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
