@@ -50,7 +50,8 @@ class WordEncoder:
         self._tokenizer = Tokenizer.from_file(path)
         self._special = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
         vocabulary = self._tokenizer.get_vocab()
-        self._ends = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.largest_id = max(vocabulary.values())
+        self._ends = np.zeros(self.largest_id + 1, bool)
         self._ends[[k for token, k in vocabulary.items() if token.endswith("</w>")]] = True
         self._words: dict[str, bytes] = {"": b""}
         self._runs: dict[str, bytes] = {"": b""}
@@ -138,14 +139,11 @@ def pack(documents: DataFrame, tokenizer_path: str, sequence_tokens: int = SEQUE
 
 
 def cut(tokens: DataFrame, sequence_tokens: int) -> DataFrame:
-    """Pieces of tokenised documents; see :func:`pack`.
-
-    The partition totals are broadcast: one row per input partition.
-    """
+    """Pieces of tokenised documents; see :func:`pack`."""
     totals = tokens.groupBy("part").agg(F.sum("n_tokens").alias("total"))
     before = F.sum("total").over(Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1))
     bases = totals.select("part", F.coalesce(before, F.lit(0)).alias("base"))
-    placed = tokens.join(F.broadcast(bases), "part").select((F.col("base") + F.col("place")).alias("place"), "doc_id", "n_tokens", "ids")
+    placed = tokens.join(bases, "part").select((F.col("base") + F.col("place")).alias("place"), "doc_id", "n_tokens", "ids")
 
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
