@@ -40,7 +40,7 @@ def _towards_larger(pairs: DataFrame) -> DataFrame:
     both = pairs.unionByName(pairs.select(F.col("v").alias("u"), F.col("u").alias("v")))
     least = both.groupBy("u").agg(F.min("v").alias("least"))
     moved = pairs.select(F.col("v").alias("u"), F.col("u").alias("larger")).join(least, "u")
-    return moved.select(F.col("larger").alias("u"), F.least("u", "least").alias("v")).distinct()
+    return moved.select(F.col("larger").alias("u"), F.least("u", "least").alias("v"))
 
 
 def _towards_smaller(pairs: DataFrame) -> DataFrame:

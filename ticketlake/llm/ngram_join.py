@@ -29,13 +29,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ticketlake.llm.components import components
-from ticketlake.llm.texts import LOWER_ASCII, SpanHasher, mix, text_blocks, window_hashes, windows_inside, word_spans
+from ticketlake.llm.texts import LOWER_ASCII, SpanHasher, bound_batches, mix, text_blocks, window_hashes, windows_inside, word_spans
 from ticketlake.sources.tables import read_table, work_path
 
 SHINGLE_WORDS = 5
 CHUNK_SETS = 400
+DEALT_SHINGLES = 1 << 20
 
-# Stands for "two or more sets" where a batch has already found a shingle in several.
+# Stands for "two or more sets" where a task has already found a shingle in several.
 SEVERAL = np.int64(0)
 
 LOWER_HALF = np.uint64(1 << 63)
@@ -126,38 +127,64 @@ def groups_of(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 def spread_shingles(documents: DataFrame, parts: int) -> DataFrame:
     """Shingles in the lower half of the hash space, by range.
 
-    A shingle that a batch finds in several sets is sent once for all of them;
-    the batch counts it for its sets itself, as rows without hashes.
+    Tasks deal out about ``DEALT_SHINGLES`` at a time.  A shingle that several
+    sets have among these is sent once for all of them; the task counts it for
+    the sets itself, as rows without hashes.
     """
 
+    def deal(found: list[tuple[np.ndarray, np.ndarray]]) -> Iterator[pa.RecordBatch]:
+        hashes, owners = (np.concatenate(column) for column in zip(*found, strict=True))
+        order = np.lexsort((owners, hashes))
+        hashes, owners = hashes[order], owners[order]
+        once = np.append(True, (hashes[1:] != hashes[:-1]) | (owners[1:] != owners[:-1]))[: len(hashes)]
+        hashes, owners = hashes[once], owners[once]
+        starts, sizes = groups_of(hashes)
+        several = np.repeat(sizes > 1, sizes)
+        sets, counts = np.unique(owners[several], return_counts=True)
+        sent = ~several
+        sent[starts] = True
+        yield postings(hashes[sent], np.where(several, SEVERAL, owners)[sent], parts)
+        if len(sets):
+            known = (int(sets[0] % parts), sets.tobytes(), counts.astype("<u4").tobytes(), b"")
+            yield pa.RecordBatch.from_arrays([pa.array([x], kind) for x, kind in zip(known, (pa.int32(), *[pa.binary()] * 3), strict=True)], ["part", "sets", "counts", "hashes"])
+
     def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found, waiting = [], 0
         for batch in batches:
-            found = []
             for _, _, data, bounds in text_blocks(batch.column("text")):
                 hashes, cuts = shingle_sets(data, bounds)
                 low = hashes < LOWER_HALF
                 found.append((hashes[low] << np.uint64(1), np.repeat(set_ids(hashes, cuts), np.diff(cuts))[low]))
-            if not found:
-                continue
-            hashes, owners = (np.concatenate(column) for column in zip(*found, strict=True))
-            order = np.lexsort((owners, hashes))
-            hashes, owners = hashes[order], owners[order]
-            once = np.append(True, (hashes[1:] != hashes[:-1]) | (owners[1:] != owners[:-1]))[: len(hashes)]
-            hashes, owners = hashes[once], owners[once]
-            starts, sizes = groups_of(hashes)
-            several = np.repeat(sizes > 1, sizes)
-            sets, counts = np.unique(owners[several], return_counts=True)
-            sent = ~several
-            sent[starts] = True
-            yield postings(hashes[sent], np.where(several, SEVERAL, owners)[sent], parts)
-            if len(sets):
-                known = (int(sets[0] % parts), sets.tobytes(), counts.astype("<u4").tobytes(), b"")
-                yield pa.RecordBatch.from_arrays([pa.array([x], kind) for x, kind in zip(known, (pa.int32(), *[pa.binary()] * 3), strict=True)], ["part", "sets", "counts", "hashes"])
+                waiting += int(low.sum())
+                if waiting >= DEALT_SHINGLES:
+                    yield from deal(found)
+                    found, waiting = [], 0
+        if found:
+            yield from deal(found)
 
     return documents.select("text").mapInArrow(spread, POSTINGS)
 
 
-def count_shared(table: pa.Table) -> pa.Table:
+def parcels(owners: np.ndarray, values: np.ndarray, parts: int) -> pa.Table:
+    """Findings about sets, addressed to the task that gathers all findings of a set: one row per task."""
+    to = owners % parts
+    order = np.lexsort((owners, to))
+    owners, values = owners[order], values[order]
+    begins, counts = groups_of(to[order])
+    blobs = [pa.array([column[a : a + n].tobytes() for a, n in zip(begins, counts, strict=True)], pa.binary()) for column in (owners, values)]
+    return pa.table([pa.array(to[order][begins].astype(np.int32)), *blobs], ["to", "sets", "found"])
+
+
+def open_parcels(table: pa.Table, kind: np.dtype) -> tuple[np.ndarray, np.ndarray]:
+    """Sets and findings of one task, as :func:`parcels` took them."""
+    sets, found = (b"".join(table.column(name).to_pylist()) for name in ("sets", "found"))
+    return np.frombuffer(sets, "<i8"), np.frombuffer(found, kind)
+
+
+PARCELS = "to int, sets binary, found binary"
+
+
+def count_shared(table: pa.Table, parts: int) -> pa.Table:
     """How many shingles of a range each set has in common with another set."""
     counted = np.array([not len(x) for x in table.column("hashes").to_pylist()])
     known = table.filter(pa.array(counted))
@@ -166,12 +193,20 @@ def count_shared(table: pa.Table) -> pa.Table:
     shared = np.repeat((sizes > 1) | (owners[starts] == SEVERAL), sizes) & (owners != SEVERAL)
     sets, counts = np.unique(owners[shared], return_counts=True)
     before = [np.frombuffer(b"".join(known.column(name).to_pylist()), kind).astype(np.int64) for name, kind in (("sets", "<i8"), ("counts", "<u4"))]
-    return pa.table({"set_id": np.concatenate([sets, before[0]]), "shared": np.concatenate([counts, before[1]])})
+    return parcels(np.concatenate([sets, before[0]]), np.concatenate([counts, before[1]]), parts)
+
+
+def add_up(table: pa.Table) -> pa.Table:
+    """Sum of the counts of each set."""
+    sets, counts = open_parcels(table, np.dtype("<i8"))
+    sets, which = np.unique(sets, return_inverse=True)
+    return pa.table({"set_id": sets, "shared": np.bincount(which, counts, len(sets)).astype(np.int64)})
 
 
 def sets_with_partners(documents: DataFrame, sets: DataFrame, parts: int) -> DataFrame:
     """Sets that can have a partner, with the document that stands for each."""
-    shared = spread_shingles(documents, parts).groupBy("part").applyInArrow(count_shared, "set_id long, shared long").groupBy("set_id").agg(F.sum("shared").alias("shared"))
+    counted = spread_shingles(documents, parts).groupBy("part").applyInArrow(lambda table: count_shared(table, parts), PARCELS)
+    shared = counted.groupBy("to").applyInArrow(add_up, "set_id long, shared long")
     classes = sets.where("set_id IS NOT NULL").groupBy("set_id").agg(F.min("doc_id").alias("doc_id"), F.first("n_low").alias("n_low"), F.first("n_shingles").alias("n_shingles"))
     missing = F.floor(F.col("n_shingles") / 4)
     return classes.join(shared, "set_id", "left").where(F.coalesce("shared", F.lit(0)) >= F.col("n_low") - missing)
@@ -192,43 +227,42 @@ def candidate_sets(documents: DataFrame, sets: DataFrame, parts: int) -> DataFra
     return documents.select("doc_id", "text").join(chosen, "doc_id").select("text", "chosen").mapInArrow(read, "set_id long, hashes binary")
 
 
-def rank_shared(table: pa.Table) -> pa.Table:
+def rank_shared(table: pa.Table, parts: int) -> pa.Table:
     """For each set, its shingles of a range that other sets have too, with their rank keys and pivots."""
     hashes, owners = read_postings(table)
     starts, sizes = groups_of(hashes)
     ranked = np.empty(len(hashes), RANKED)
     ranked["key"] = np.repeat(np.minimum(sizes, (1 << 20) - 1), sizes).astype(np.uint64) << np.uint64(44) | hashes >> np.uint64(20)
     ranked["pivot"] = np.repeat(owners[starts], sizes)
-    shared = np.flatnonzero(np.repeat(sizes > 1, sizes))
-    shared = shared[np.argsort(owners[shared], kind="stable")]
-    sets = owners[shared]
-    begins, counts = groups_of(sets)
-    return pa.table({"set_id": sets[begins], "ranked": pa.array([ranked[shared[a : a + n]].tobytes() for a, n in zip(begins, counts, strict=True)], pa.binary())})
+    shared = np.repeat(sizes > 1, sizes)
+    return parcels(owners[shared], ranked[shared], parts)
+
+
+def first_pivots(found: pa.Table, sizes: pa.Table) -> pa.Table:
+    """Edges from each set to the pivots of its first shingles, up to a quarter of the set."""
+    sets, ranked = open_parcels(found, RANKED)
+    order = np.lexsort((ranked["key"], sets))
+    sets, pivots = sets[order], ranked["pivot"][order]
+    starts, shared = groups_of(sets)
+    ids, where = np.unique(sizes.column("set_id").to_numpy(), return_index=True)
+    size = sizes.column("size").to_numpy()[where[np.searchsorted(ids, sets[starts])]]
+    first = size // 4 + 1 - (size - shared)  # shingles that no other set has come before
+    near = (np.arange(len(sets)) - np.repeat(starts, shared) < np.repeat(first, shared)) & (sets != pivots)
+    edges = np.unique(np.stack([sets[near], pivots[near]], 1), axis=0)
+    return pa.table({"a": edges[:, 0], "b": edges[:, 1]})
 
 
 def block_edges(candidates: DataFrame, parts: int) -> DataFrame:
-    """Edges from each set to the pivots of its rarest shingles, up to a quarter of the set."""
+    """Edges from each set to the smallest sets that share its rarest shingles."""
 
     def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sets = batch.column("hashes").to_pylist()
             yield postings(np.frombuffer(b"".join(sets), "<u8"), np.repeat(batch.column("set_id").to_numpy(), [len(x) // 8 for x in sets]), parts)
 
-    def first_pivots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            ends = [(0, 0)]
-            for set_id, size, parts_of_set in zip(*(batch.column(k).to_pylist() for k in ("set_id", "size", "ranked")), strict=True):
-                ranked = np.frombuffer(b"".join(parts_of_set), RANKED)
-                first = size // 4 + 1 - (size - len(ranked))  # shingles that no other set has come before
-                if first > 0:
-                    pivots = np.unique(ranked["pivot"][np.argsort(ranked["key"])[:first]])
-                    ends += [(set_id, pivot) for pivot in pivots.tolist() if pivot != set_id]
-            a, b = np.array(ends[1:], np.int64).reshape(-1, 2).T
-            yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], ["a", "b"])
-
-    ranked = candidates.mapInArrow(spread, POSTINGS).groupBy("part").applyInArrow(rank_shared, "set_id long, ranked binary")
-    sizes = candidates.groupBy("set_id").agg((F.first(F.length("hashes")) / 8).cast("long").alias("size"))
-    return ranked.groupBy("set_id").agg(F.collect_list("ranked").alias("ranked")).join(sizes, "set_id").mapInArrow(first_pivots, "a long, b long")
+    ranked = candidates.mapInArrow(spread, POSTINGS).groupBy("part").applyInArrow(lambda table: rank_shared(table, parts), PARCELS)
+    sizes = candidates.select("set_id", (F.length("hashes") / 8).cast("long").alias("size"), (F.col("set_id") % parts).cast("int").alias("to"))
+    return ranked.groupBy("to").cogroup(sizes.groupBy("to")).applyInArrow(first_pivots, "a long, b long")
 
 
 class PrefixTree:
@@ -289,14 +323,17 @@ class PrefixTree:
             node += 1
 
 
+LINKS = "a long, b long, large boolean"
+
+
 def link_sets(table: pa.Table, among_homes: bool) -> pa.Table:
-    """Links that connect the sets of one task.
+    """Links from each set of one task to the smallest set that it is connected with.
 
     Guests are compared with the sets at home, and these with each other if
     asked for.  Sets of one ``label`` are connected already.
     """
     sets = [np.frombuffer(x, "<u8") for x in table.column("hashes").to_pylist()]
-    ids, guest, label = (table.column(k).to_pylist() for k in ("set_id", "guest", "label"))
+    ids, guest = table.column("set_id").to_numpy(), table.column("guest").to_pylist()
     _, numbers, counts = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
     ranks = np.empty(len(counts), np.int64)
     ranks[np.argsort(-counts, kind="stable")] = np.arange(len(counts))  # common shingles first
@@ -305,9 +342,9 @@ def link_sets(table: pa.Table, among_homes: bool) -> pa.Table:
     sets = [np.sort(ranked[a:b]) for a, b in zip(cuts[:-1], cuts[1:], strict=True)]
     homes = [k for k in range(len(sets)) if not guest[k]]
     tree = PrefixTree([sets[k] for k in homes])
-    group = np.unique(np.array(label), return_inverse=True)[1]
-    home_group = group[[homes[k] for k in tree.order]] if homes else group[:0]
-    links = []
+    group = np.unique(table.column("label").to_numpy(), return_inverse=True)[1]
+    places = np.array([homes[k] for k in tree.order], np.int64)
+    home_group = group[places]
     for asking in [k for k in range(len(sets)) if guest[k] or among_homes]:
         own = group[asking]
 
@@ -315,54 +352,55 @@ def link_sets(table: pa.Table, among_homes: bool) -> pa.Table:
             return bool((home_group[low:high] == own).all())
 
         for place in tree.partners(sets[asking], len(sets[asking]), len(counts), connected):
-            links.append((ids[asking], ids[homes[tree.order[place]]]))
-            joined = home_group[place]
-            group[group == joined] = own
-            home_group[home_group == joined] = own
-    a, b = np.array(links, np.int64).reshape(-1, 2).T
-    return pa.table({"a": a, "b": b})
+            group[group == home_group[place]] = own
+            home_group = group[places]
+    least = np.full(len(group), np.iinfo(np.int64).max)
+    np.minimum.at(least, group, ids)
+    linked = ids != least[group]
+    return pa.table({"a": ids[linked], "b": least[group][linked], "large": np.array(table.column("large").to_pylist(), bool)[linked]})
 
 
 def link_blocks(blocks: DataFrame) -> DataFrame:
-    """Links that connect all linked sets of each block.
+    """``node`` and ``component`` of every linked set that isn't its component's smallest.
 
     ``blocks`` has ``block``, ``set_id`` and ``hashes``.  A block is cut into
     chunks.  First each chunk is joined with itself and with the block's first
-    chunk, which connects most of a group of near copies.  Then the sets outside
-    the block's largest group are joined with all chunks, so that every pair of
-    sets is compared unless both are known to be connected.
+    chunk, which connects most of a group of near copies; for a block of one
+    chunk, this is all.  Then the sets outside a block's largest group are
+    joined with all its chunks, so that every pair of sets is compared unless
+    both are known to be connected.
     """
-    spark = blocks.sparkSession
     sizes = blocks.groupBy("block").agg(F.ceil(F.count("*") / CHUNK_SETS).alias("chunks"))
-    placed = blocks.join(sizes, "block").withColumn("chunk", F.pmod(F.xxhash64("set_id"), "chunks")).withColumn("label", F.col("set_id"))
-    homes = placed.select("block", "chunk", F.lit(0).cast("long").alias("turn"), "set_id", "label", "hashes", F.lit(False).alias("guest"))
-    first = placed.where("chunk = 0 AND chunks > 1").withColumn("chunk", F.explode(F.expr("sequence(1, chunks - 1)")))
-    guests = first.select("block", "chunk", F.lit(0).cast("long").alias("turn"), "set_id", "label", "hashes", F.lit(True).alias("guest"))
-    path = work_path(spark, "links")
+    placed = blocks.join(sizes, "block").withColumns(
+        {"chunk": F.pmod(F.xxhash64("set_id"), "chunks"), "turn": F.lit(0).cast("long"), "large": F.col("chunks") > 1, "label": F.col("set_id"), "guest": F.lit(False)}
+    )
     task = ["block", "chunk", "turn"]
-    homes.unionByName(guests).groupBy(task).applyInArrow(lambda table: link_sets(table, True), "a long, b long").write.parquet(path)
-    links = spark.read.parquet(path)
-
-    large = placed.where("chunks > 1").drop("label")
+    columns = [*task, "set_id", "label", "hashes", "guest", "large"]
+    chunks = F.when(F.col("chunk") == 0, F.sequence(F.lit(0).cast("long"), F.col("chunks") - 1)).otherwise(F.array("chunk"))
+    first = placed.withColumn("chunk", F.explode(chunks)).withColumn("guest", (F.col("chunk") > 0) & (F.pmod(F.xxhash64("set_id"), "chunks") == 0))
+    links = stored(first.select(columns).groupBy(task).applyInArrow(lambda table: link_sets(table, True), LINKS), "links")
+    small = links.where("NOT large").select(F.col("a").alias("node"), F.col("b").alias("component"))
+    large = placed.where("large")
     if large.isEmpty():
-        return links
-    known = components(links.join(large.select(F.col("set_id").alias("a")), "a", "left_semi").select("a", "b"))
-    labelled = large.join(known.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn("label", F.coalesce("component", "set_id"))
+        return small
+
+    known = components(links.where("large").select("a", "b"))
+    labelled = stored(large.drop("label").join(known.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn("label", F.coalesce("component", "set_id")), "labels")
     groups = labelled.groupBy("block", "label").agg(F.count("*").alias("members"))
-    largest = groups.groupBy("block").agg(F.max_by("label", F.struct("members", "label")).alias("largest"))
-    rest = labelled.join(largest, "block").where("label != largest")
-    turns = rest.groupBy("block").agg(F.ceil(F.count("*") / CHUNK_SETS).alias("turns"))
-    columns = ["block", "chunk", "turn", "set_id", "label", "hashes", "guest"]
-    homes = labelled.join(turns, "block").withColumn("turn", F.explode(F.expr("sequence(0, turns - 1)"))).withColumn("guest", F.lit(False)).select(columns)
-    guests = rest.join(turns, "block").withColumn("turn", F.pmod(F.xxhash64("set_id"), "turns"))
+    largest = groups.groupBy("block").agg(F.max_by("label", F.struct("members", "label")).alias("largest"), F.sum("members").alias("all"), F.max("members").alias("most"))
+    turns = largest.where("all > most").select("block", "largest", F.ceil((F.col("all") - F.col("most")) / CHUNK_SETS).alias("turns"))
+    left = labelled.join(turns, "block")
+    homes = left.withColumn("turn", F.explode(F.expr("sequence(0, turns - 1)"))).select(columns)
+    guests = left.where("label != largest").withColumn("turn", F.pmod(F.xxhash64("set_id", F.lit(1)), "turns"))
     guests = guests.withColumn("chunk", F.explode(F.expr("sequence(0, chunks - 1)"))).withColumn("guest", F.lit(True)).select(columns)
-    return links.unionByName(homes.unionByName(guests).groupBy(task).applyInArrow(lambda table: link_sets(table, False), "a long, b long"))
+    more = homes.unionByName(guests).groupBy(task).applyInArrow(lambda table: link_sets(table, False), LINKS)
+    return small.unionByName(components(known.select(F.col("node").alias("a"), F.col("component").alias("b")).unionByName(more.select("a", "b"))))
 
 
 def stored(rows: DataFrame, name: str) -> DataFrame:
     """The rows, written to the shared folder and read back."""
     path = work_path(rows.sparkSession, name)
-    rows.write.parquet(path)
+    rows.write.option("compression", "zstd").parquet(path)
     return rows.sparkSession.read.parquet(path)
 
 
@@ -374,13 +412,14 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     have no shingles and stay alone.  Repeated rows belong to one group; other
     columns are left out.
     """
+    bound_batches(documents.sparkSession)
     parts = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     sets = stored(document_sets(documents), "sets")
     candidates = stored(candidate_sets(documents, sets, parts), "candidates")
     blocks = components(block_edges(candidates, parts)).select(F.col("node").alias("set_id"), F.col("component").alias("block"))
     roots = blocks.select(F.col("block").alias("set_id"), "block").distinct()
     members = stored(candidates.dropDuplicates(["set_id"]).join(blocks.unionByName(roots), "set_id"), "blocks")
-    groups = components(link_blocks(members)).select(F.col("node").alias("set_id"), "component")
+    groups = link_blocks(members).withColumnRenamed("node", "set_id")
     labelled = sets.join(groups, "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
     smallest = labelled.groupBy("component").agg(F.min("doc_id").alias("smallest"))
     alone = F.when(F.col("component").isNull(), F.col("doc_id")).otherwise(F.col("smallest"))
@@ -390,3 +429,9 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
 def near_duplicates_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Near-duplicate groups of all documents."""
     return near_duplicates(read_table(spark, data_dir, "documents"))
+
+
+def keep_one_per_group(documents: DataFrame) -> DataFrame:
+    """One document of each near-duplicate group, the one of the smallest id, with all columns."""
+    copies = near_duplicates(documents).where("doc_id != component_id").select("doc_id")
+    return documents.join(stored(copies.distinct(), "copies"), "doc_id", "left_anti").select(documents.columns)

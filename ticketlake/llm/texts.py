@@ -12,6 +12,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import SparkSession
 
 BLOCK_BYTES = 1 << 20
 
@@ -28,6 +29,14 @@ _PLACES = np.random.default_rng(21).integers(1, 2**63, 16, dtype=np.uint64) | np
 _powers: list[np.ndarray] = [np.ones(1, np.uint64), np.ones(1, np.uint64)]
 
 
+def bound_batches(spark: SparkSession, most: str = "8m") -> None:
+    """Pass rows to Python tasks in batches of at most ``most`` bytes, since texts can be long.
+
+    Holds for the session from now on.
+    """
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", most)
+
+
 def utf8_rows(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of a text or binary column and the row bounds in them; NULL counts as empty."""
     kind = pa.large_binary() if pa.types.is_binary(column.type) or pa.types.is_large_binary(column.type) else pa.large_string()
