@@ -27,7 +27,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ticketlake.llm.ngram_join import POSTINGS, groups_of, postings, read_postings, stored
+from ticketlake.llm.ngram_join import PARCELS, POSTINGS, groups_of, open_parcels, parcels, postings, read_postings, stored
 from ticketlake.llm.texts import SpanHasher, mix, text_blocks, utf8_rows
 from ticketlake.sources.tables import read_table
 
@@ -36,8 +36,9 @@ ANCHOR_BYTES = 32
 BEFORE = REPEAT_BYTES - ANCHOR_BYTES
 ARRAY_SUFFIXES = 200
 
-# Spans are pairs of 32-bit ends, relative to an anchor or to a text.
-SPAN = np.dtype("<i4")
+# How far repeats reach to both sides of an anchor's start.  All of them hold the anchor, so together they are one span.
+REACH = np.dtype([("before", "<i4"), ("after", "<i4")])
+REACHES = "around long, before int, after int"
 
 
 def sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
@@ -120,75 +121,95 @@ def prefix_intervals(ordered: list[bytes]) -> Iterator[tuple[int, int, int]]:
             stack.append((shared, first))
 
 
-def repeats_around(left: list[bytes], right: list[bytes]) -> list[list[tuple[int, int]]]:
-    """For each surroundings of one anchor, the spans that recur around the anchor elsewhere."""
+def repeats_around(left: list[bytes], right: list[bytes]) -> np.ndarray:
+    """For each surroundings of one anchor, how far around the anchor they recur elsewhere."""
+    reach = np.zeros(len(right), REACH)
     order = sorted(range(len(right)), key=right.__getitem__)
-    found: list[list[tuple[int, int]]] = [[] for _ in order]
     for length, first, end in prefix_intervals([right[k] for k in order]):
-        if length + BEFORE < REPEAT_BYTES:
-            continue
         members = sorted(order[first:end], key=left.__getitem__)
-        agree = [0, *(common_prefix(left[a], left[b]) for a, b in zip(members[:-1], members[1:], strict=True)), 0]
-        for k, member in enumerate(members):
-            reach = max(agree[k], agree[k + 1])
-            if reach + length >= REPEAT_BYTES:
-                found[member].append((-reach, length))
-    return found
+        agree = np.array([0, *(common_prefix(left[a], left[b]) for a, b in zip(members[:-1], members[1:], strict=True)), 0])
+        before = np.maximum(agree[:-1], agree[1:])
+        long = before + length >= REPEAT_BYTES
+        at = np.array(members)[long]
+        reach["before"][at] = np.maximum(reach["before"][at], before[long])
+        reach["after"][at] = np.maximum(reach["after"][at], length)
+    return reach
 
 
-def merge_spans(spans: np.ndarray) -> np.ndarray:
-    """Overlapping or touching spans made one, in order."""
-    spans = spans[np.argsort(spans[:, 0], kind="stable")]
-    ends = np.maximum.accumulate(spans[:, 1])
-    apart = np.append(True, spans[1:, 0] > ends[:-1])[: len(spans)]
-    return np.stack([spans[apart, 0], ends[np.append(np.flatnonzero(apart)[1:] - 1, len(spans) - 1)]], 1) if len(spans) else spans
+def reach_table(around: np.ndarray, reach: np.ndarray) -> pa.Table:
+    return pa.table({"around": around, "before": reach["before"], "after": reach["after"]})
 
 
 def scan_suffix_arrays(table: pa.Table) -> pa.Table:
-    """Repeated spans around the anchors of one task."""
+    """Reach of the repeats around the anchors of one task."""
     anchors = table.column("anchor").to_numpy()
     order = np.argsort(anchors, kind="stable")
-    left, right, around = (table.column(k).to_pylist() for k in ("left", "right", "around"))
-    rows = []
+    left, right = (table.column(k).to_pylist() for k in ("left", "right"))
+    reach = np.zeros(len(order), REACH)
     for first, count in zip(*groups_of(anchors[order]), strict=True):
-        members = order[first : first + count].tolist()
-        for member, spans in zip(members, repeats_around([left[k] for k in members], [right[k] for k in members]), strict=True):
-            if spans:
-                rows.append((around[member], merge_spans(np.array(spans, SPAN)).tobytes()))
-    return pa.table([pa.array([row[k] for row in rows], kind) for k, kind in enumerate((pa.int64(), pa.binary()))], ["around", "spans"])
+        members = order[first : first + count]
+        reach[members] = repeats_around([left[k] for k in members], [right[k] for k in members])
+    found = reach["after"] > 0
+    return reach_table(table.column("around").to_numpy()[found], reach[found])
+
+
+def merge_spans(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Overlapping or touching spans made one, in order."""
+    order = np.argsort(starts, kind="stable")
+    starts, ends = starts[order], np.maximum.accumulate(ends[order])
+    apart = np.flatnonzero(starts[1:] > ends[:-1])
+    return starts[np.append(0, apart + 1)], ends[np.append(apart, len(ends) - 1)]
 
 
 def spread_strings(contexts: DataFrame, parts: int) -> DataFrame:
-    """Every string of ``REPEAT_BYTES`` around the given anchors, by hash; the low 9 bits hold its place."""
+    """Every string of ``REPEAT_BYTES`` around the given anchors, by hash; the low 9 bits hold its place.
+
+    The hash covers the anchor and its place in the string, because one string
+    of a text lies around several anchors.
+    """
 
     def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             hashes, owners = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
-            for around, left, right in zip(*(batch.column(k).to_pylist() for k in ("around", "left", "right")), strict=True):
+            for anchor, around, left, right in zip(*(batch.column(k).to_pylist() for k in ("anchor", "around", "left", "right")), strict=True):
                 data = np.frombuffer(left[::-1] + right, np.uint8)
                 at = np.arange(min(len(left), len(data) - REPEAT_BYTES) + 1)
                 before = (len(left) - at).astype(np.uint64)
-                hashes.append(SpanHasher(data).spans(at, at + REPEAT_BYTES) & ~np.uint64(511) | before)
+                place = mix(before + np.uint64(anchor % 2**64))
+                hashes.append(mix(SpanHasher(data).spans(at, at + REPEAT_BYTES) + place) & ~np.uint64(511) | before)
                 owners.append(np.full(len(at), around))
             yield postings(np.concatenate(hashes), np.concatenate(owners), parts)
 
-    return contexts.select("around", "left", "right").mapInArrow(spread, POSTINGS)
+    return contexts.select("anchor", "around", "left", "right").mapInArrow(spread, POSTINGS)
 
 
-def match_strings(table: pa.Table) -> pa.Table:
-    """Spans of the strings of one hash range that occur twice."""
+def match_strings(table: pa.Table, parts: int) -> pa.Table:
+    """Reach of the strings of one hash range that occur twice, addressed by surroundings."""
     hashes, owners = read_postings(table)
     _, sizes = groups_of(hashes >> np.uint64(9))
-    again = np.flatnonzero(np.repeat(sizes > 1, sizes))
-    again = again[np.argsort(owners[again], kind="stable")]
-    start = -(hashes[again] & np.uint64(511)).astype(SPAN)
-    spans = np.stack([start, start + REPEAT_BYTES], 1).astype(SPAN)
-    begins, counts = groups_of(owners[again])
-    return pa.table({"around": owners[again][begins], "spans": pa.array([merge_spans(spans[a : a + n]).tobytes() for a, n in zip(begins, counts, strict=True)], pa.binary())})
+    again = np.repeat(sizes > 1, sizes)
+    before = (hashes[again] & np.uint64(511)).astype(np.int32)
+    return parcels(*widest(owners[again], before, REPEAT_BYTES - before), parts)
+
+
+def widest(around: np.ndarray, before: np.ndarray, after: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each surroundings once, with the farthest reach to both sides."""
+    order = np.argsort(around, kind="stable")
+    starts, _ = groups_of(around[order])
+    reach = np.zeros(len(starts), REACH)
+    if len(starts):
+        reach["before"] = np.maximum.reduceat(before[order], starts)
+        reach["after"] = np.maximum.reduceat(after[order], starts)
+    return around[order][starts], reach
+
+
+def gather_reach(table: pa.Table) -> pa.Table:
+    around, reach = open_parcels(table, REACH)
+    return reach_table(*widest(around, reach["before"], reach["after"]))
 
 
 def repeated_spans(texts: DataFrame) -> DataFrame:
-    """``key`` and ``spans`` of each text with repeated passages; ``texts`` has ``key`` and ``text``."""
+    """``key`` and ``spans`` (start and end, which may lie outside the text) of each text with repeated passages; ``texts`` has ``key`` and ``text``."""
     parts = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     anchors = stored(anchor_table(texts), "anchors")
     again = anchors.groupBy("anchor").agg(F.count("*").alias("times")).where("times > 1").select("anchor")
@@ -196,45 +217,64 @@ def repeated_spans(texts: DataFrame) -> DataFrame:
 
     classes = shared.groupBy("anchor", "around").agg(F.count("*").alias("times"), F.min(F.struct("key", "place")).alias("one"))
     contexts = classes.groupBy("anchor").agg(F.count("*").alias("contexts"))
-    whole = classes.where("times > 1").select("around", F.lit(np.array([-BEFORE, REPEAT_BYTES], SPAN).tobytes()).alias("spans"))
+    whole = classes.where("times > 1").select("around", F.lit(BEFORE).alias("before"), F.lit(REPEAT_BYTES).alias("after"))
     wanted = classes.join(contexts.where("contexts > 1"), "anchor").select("one.key", "one.place", "anchor", "around", "contexts")
     around = stored(cut_surroundings(texts, wanted), "surroundings")
-    arrays = around.where(F.col("contexts") <= ARRAY_SUFFIXES).groupBy(F.pmod("anchor", F.lit(8 * parts))).applyInArrow(scan_suffix_arrays, "around long, spans binary")
-    strings = spread_strings(around.where(F.col("contexts") > ARRAY_SUFFIXES), parts).groupBy("part").applyInArrow(match_strings, "around long, spans binary")
-    spans = whole.unionByName(arrays).unionByName(strings).groupBy("around").agg(F.collect_list("spans").alias("spans"))
-    return shared.join(spans, "around").groupBy("key").agg(F.collect_list(F.struct("place", "spans")).alias("found"))
+    arrays = around.where(F.col("contexts") <= ARRAY_SUFFIXES).groupBy(F.pmod("anchor", F.lit(8 * parts))).applyInArrow(scan_suffix_arrays, REACHES)
+    matched = spread_strings(around.where(F.col("contexts") > ARRAY_SUFFIXES), parts).groupBy("part").applyInArrow(lambda table: match_strings(table, parts), PARCELS)
+    strings = matched.groupBy("to").applyInArrow(gather_reach, REACHES)
+    reach = whole.unionByName(arrays).unionByName(strings).groupBy("around").agg(F.max("before").alias("before"), F.max("after").alias("after"))
+    span = F.struct((F.col("place") - F.col("before")).alias("start"), (F.col("place") + F.col("after")).alias("end"))
+    return shared.join(reach, "around").groupBy("key").agg(F.collect_list(span).alias("spans"))
 
 
-def remove_repeats(documents: DataFrame) -> DataFrame:
+def remove_repeats(documents: DataFrame, as_text: bool = False) -> DataFrame:
     """Documents with what is left of their texts.
 
     Returns all columns of ``documents``, then ``repeats``: a struct of
     ``n_bytes``, ``n_removed``, ``n_spans`` (maximal removed runs) and ``kept``
-    (the remaining bytes).  NULL and empty texts have nothing to remove; copies
-    of a row lose the same.
+    (the remaining bytes, or their text without characters cut in half).  NULL
+    and empty texts have nothing to remove; copies of a row lose the same.
     """
-    keyed = documents.select(F.xxhash64("doc_id", "text").alias("key"), F.struct(*(F.col(name) for name in documents.columns)).alias("row"))
+    keyed = documents.select(F.xxhash64("doc_id", "text").alias("key"), F.struct(*documents.columns).alias("row"))
     found = repeated_spans(keyed.select("key", F.col("row.text").alias("text")))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = batch.column("row")
+            rows, spans = batch.column("row"), batch.column("spans")
             data, bounds = utf8_rows(rows.field("text"))
-            sizes, removed, runs, kept = np.diff(bounds), [], [], []
-            for k, places in enumerate(batch.column("found").to_pylist()):
-                text = data[bounds[k] : bounds[k + 1]]
-                spans = [np.frombuffer(b"".join(x["spans"]), SPAN).reshape(-1, 2) + x["place"] for x in places or []]
-                merged = merge_spans(np.clip(np.concatenate(spans), 0, len(text))) if spans else np.zeros((0, 2), SPAN)
-                left = [text[a:b].tobytes() for a, b in zip([0, *merged[:, 1]], [*merged[:, 0], len(text)], strict=True)]
-                removed.append(int((merged[:, 1] - merged[:, 0]).sum()))
-                runs.append(len(merged))
-                kept.append(b"".join(left))
-            columns = [pa.array(sizes), pa.array(removed, pa.int64()), pa.array(runs, pa.int64()), pa.array(kept, pa.binary())]
-            yield pa.RecordBatch.from_arrays([rows, pa.StructArray.from_arrays(columns, ["n_bytes", "n_removed", "n_spans", "kept"])], ["row", "repeats"])
-
-    row_type = keyed.schema["row"].dataType.simpleString()
-    done = keyed.join(found, "key", "left").select("row", "found").mapInArrow(cut, f"row {row_type}, repeats struct<n_bytes:long,n_removed:long,n_spans:long,kept:binary>")
-    return done.select("row.*", "repeats")
+            sizes = np.diff(bounds)
+            cuts = np.append(0, np.cumsum(spans.value_lengths().fill_null(0).to_numpy(zero_copy_only=False)))
+            starts, ends = (spans.flatten().field(name).to_numpy() for name in ("start", "end"))
+            removed, runs, kept = np.zeros(len(sizes), np.int64), np.zeros(len(sizes), np.int64), []
+            for k, size in enumerate(sizes):
+                text, some = data[bounds[k] : bounds[k + 1]], slice(cuts[k], cuts[k + 1])
+                if cuts[k] == cuts[k + 1]:
+                    kept.append(text.tobytes())
+                    continue
+                first, last = merge_spans(np.maximum(starts[some], 0), np.minimum(ends[some], size))
+                removed[k], runs[k] = (last - first).sum(), len(first)
+                kept.append(b"".join(text[a:b].tobytes() for a, b in zip([0, *last], [*first, size], strict=True)))
+            left = pa.array([x.decode("utf-8", "ignore") for x in kept], pa.string()) if as_text else pa.array(kept, pa.binary())
+            yield pa.RecordBatch.from_arrays([rows, pa.StructArray.from_arrays([*map(pa.array, (sizes, removed, runs)), left], ["n_bytes", "n_removed", "n_spans", "kept"])], ["row", "repeats"])
+
+    result = f"row {keyed.schema['row'].dataType.simpleString()}, repeats struct<n_bytes:long,n_removed:long,n_spans:long,kept:{'string' if as_text else 'binary'}>"
+    return keyed.join(found, "key", "left").select("row", "spans").mapInArrow(cut, result).select("row.*", "repeats")
+
+
+def cut_repeats(documents: DataFrame) -> DataFrame:
+    """Documents without their repeated passages, with all their columns.
+
+    Documents that consist of nothing else are left out; ``n_chars``, where
+    there is one, follows the text.
+    """
+    left = remove_repeats(documents, as_text=True)
+    changed = F.col("repeats.n_removed") > 0
+    kept = left.where(~changed | (F.trim("repeats.kept") != ""))
+    kept = kept.withColumn("text", F.when(changed, F.col("repeats.kept")).otherwise(F.col("text")))
+    if "n_chars" in documents.columns:
+        kept = kept.withColumn("n_chars", F.when(changed, F.length("text")).otherwise(F.col("n_chars")).cast(documents.schema["n_chars"].dataType))
+    return kept.select(documents.columns)
 
 
 def repeated_passages_job(spark: SparkSession, data_dir: str) -> DataFrame:
