@@ -25,6 +25,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ticketlake.llm.ngram_join import stored
 from ticketlake.sources.tables import read_table
 
 # Different pages that a class must span, and that a site needs for a template of its own.
@@ -150,7 +151,7 @@ def deduce_templates(pages: DataFrame) -> DataFrame:
     tokens = page_tokens(pages).join(hosts, "host")
     vector = F.bit_xor(F.xxhash64("page", "times")).alias("vector")
     counted = tokens.groupBy("site", "path", "text").agg(vector, F.approx_count_distinct("page").alias("pages"), F.sum("chars").alias("chars"), F.sum("linked").alias("linked"))
-    common = counted.where(F.col("pages") >= MIN_PAGES)
+    common = stored(counted.where(F.col("pages") >= MIN_PAGES), "page-tokens")
     holders = common.where("text IS NULL").select(F.col("site").alias("of"), F.col("path").alias("held_by"), F.col("vector").alias("same"))
     texts = common.where("text IS NOT NULL").join(holders, F.col("site").eqNullSafe(F.col("of")) & (F.col("path") == F.col("held_by")) & (F.col("vector") == F.col("same")))
     parts = common.where("text IS NULL AND linked * 2 > chars").select("site", "path").unionByName(texts.select("site", F.xxhash64("path", "text").alias("path")))
