@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ticketlake.llm.ngram_join import PARCELS, POSTINGS, groups_of, open_parcels, parcels, postings, read_postings, stored
-from ticketlake.llm.texts import SpanHasher, mix, text_blocks, utf8_rows
+from ticketlake.llm.texts import SpanHasher, bound_batches, mix, squeeze, text_blocks, unsqueeze, utf8_rows
 from ticketlake.sources.tables import read_table
 
 REPEAT_BYTES = 400
@@ -88,7 +88,7 @@ def cut_surroundings(texts: DataFrame, wanted: DataFrame) -> DataFrame:
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            data, bounds = utf8_rows(batch.column("text"))
+            data, bounds = utf8_rows(unsqueeze(batch.column("text")))
             rows = batch.column("wanted")
             found = rows.flatten()
             row = np.repeat(np.arange(batch.num_rows), rows.value_lengths().to_numpy(zero_copy_only=False))
@@ -98,7 +98,7 @@ def cut_surroundings(texts: DataFrame, wanted: DataFrame) -> DataFrame:
             columns = [found.field("anchor"), found.field("around"), found.field("contexts"), pa.array(left, pa.binary()), pa.array(right, pa.binary())]
             yield pa.RecordBatch.from_arrays(columns, ["anchor", "around", "contexts", "left", "right"])
 
-    return texts.join(per_text, "key").select("text", "wanted").mapInArrow(cut, "anchor long, around long, contexts long, left binary, right binary")
+    return squeeze(texts).join(per_text, "key").select("text", "wanted").mapInArrow(cut, "anchor long, around long, contexts long, left binary, right binary")
 
 
 def common_prefix(a: bytes, b: bytes) -> int:
@@ -236,13 +236,15 @@ def remove_repeats(documents: DataFrame, as_text: bool = False) -> DataFrame:
     (the remaining bytes, or their text without characters cut in half).  NULL
     and empty texts have nothing to remove; copies of a row lose the same.
     """
-    keyed = documents.select(F.xxhash64("doc_id", "text").alias("key"), F.struct(*documents.columns).alias("row"))
-    found = repeated_spans(keyed.select("key", F.col("row.text").alias("text")))
+    bound_batches(documents.sparkSession)
+    others = [name for name in documents.columns if name != "text"]
+    keyed = documents.select(F.xxhash64("doc_id", "text").alias("key"), F.struct(*others).alias("row"), "text")
+    found = repeated_spans(keyed.select("key", "text"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows, spans = batch.column("row"), batch.column("spans")
-            data, bounds = utf8_rows(rows.field("text"))
+            texts, spans = unsqueeze(batch.column("text")), batch.column("spans")
+            data, bounds = utf8_rows(texts)
             sizes = np.diff(bounds)
             cuts = np.append(0, np.cumsum(spans.value_lengths().fill_null(0).to_numpy(zero_copy_only=False)))
             starts, ends = (spans.flatten().field(name).to_numpy() for name in ("start", "end"))
@@ -256,10 +258,11 @@ def remove_repeats(documents: DataFrame, as_text: bool = False) -> DataFrame:
                 removed[k], runs[k] = (last - first).sum(), len(first)
                 kept.append(b"".join(text[a:b].tobytes() for a, b in zip([0, *last], [*first, size], strict=True)))
             left = pa.array([x.decode("utf-8", "ignore") for x in kept], pa.string()) if as_text else pa.array(kept, pa.binary())
-            yield pa.RecordBatch.from_arrays([rows, pa.StructArray.from_arrays([*map(pa.array, (sizes, removed, runs)), left], ["n_bytes", "n_removed", "n_spans", "kept"])], ["row", "repeats"])
+            yield pa.RecordBatch.from_arrays([batch.column("row"), texts, pa.StructArray.from_arrays([*map(pa.array, (sizes, removed, runs)), left], ["n_bytes", "n_removed", "n_spans", "kept"])], ["row", "text", "repeats"])
 
-    result = f"row {keyed.schema['row'].dataType.simpleString()}, repeats struct<n_bytes:long,n_removed:long,n_spans:long,kept:{'string' if as_text else 'binary'}>"
-    return keyed.join(found, "key", "left").select("row", "spans").mapInArrow(cut, result).select("row.*", "repeats")
+    result = f"row {keyed.schema['row'].dataType.simpleString()}, text string, repeats struct<n_bytes:long,n_removed:long,n_spans:long,kept:{'string' if as_text else 'binary'}>"
+    done = squeeze(keyed).join(found, "key", "left").select("row", "text", "spans").mapInArrow(cut, result)
+    return done.select("row.*", "text", "repeats").select(*documents.columns, "repeats")
 
 
 def cut_repeats(documents: DataFrame) -> DataFrame:

@@ -12,7 +12,9 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import SparkSession
+import zstandard
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import BinaryType, StructField, StructType
 
 BLOCK_BYTES = 1 << 20
 
@@ -58,6 +60,25 @@ def text_blocks(column: pa.Array, most: int = BLOCK_BYTES) -> Iterator[tuple[int
         first = end
 
 
+def squeeze(rows: DataFrame) -> DataFrame:
+    """Rows with their ``text`` compressed, to be shuffled at about half the size; see :func:`unsqueeze`."""
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        compressor = zstandard.ZstdCompressor()
+        for batch in batches:
+            packed = [None if text is None else compressor.compress(text.as_buffer()) for text in (x if x.is_valid else None for x in batch.column("text"))]
+            yield batch.set_column(batch.schema.get_field_index("text"), "text", pa.array(packed, pa.binary()))
+
+    fields = [StructField(f.name, BinaryType() if f.name == "text" else f.dataType) for f in rows.schema]
+    return rows.mapInArrow(pack, StructType(fields))
+
+
+def unsqueeze(column: pa.Array) -> pa.Array:
+    """The texts of a column that :func:`squeeze` compressed."""
+    decompressor = zstandard.ZstdDecompressor()
+    return pa.array([None if x is None else decompressor.decompress(x) for x in column.to_pylist()], pa.binary()).cast(pa.string())
+
+
 def mix(values: np.ndarray) -> np.ndarray:
     """Scramble 64-bit values so that every bit depends on all of them."""
     values = (values ^ (values >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
