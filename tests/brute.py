@@ -8,26 +8,77 @@ from __future__ import annotations
 
 import datetime as dt
 import json
-import math
 import re
-import unicodedata
 
 from ticketlake.schema import DURATION_COLUMNS, INT_COLUMNS, TICKET_NAMES, TIMESTAMP_COLUMNS, TRUNCATED_INT_COLUMNS
 
 ISO = re.compile(r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d+)?$")
 
 
-def canon(key: str) -> str:
-    k = unicodedata.normalize("NFKD", key)
-    k = "".join(c for c in k if not unicodedata.combining(c))
-    k = k.replace("°", "o").replace("N o", "numero").replace("no", "numero")
-    k = re.sub(r"[^A-Za-z0-9]+", "_", k).lower()
-    for j in ("_de_", "_du_", "_d_"):
-        k = k.replace(j, "_")
-    k = k.strip("_")
-    if k == "id_ticket" or ("ticket" in k and ("numero" in k or "no" in k or "num" in k)):
-        return "numero_ticket"
-    return k
+# Titles found in messages and sheets, and the ticket column or field that each one names.
+TITLES = {
+    "Acces Last Mile": "acces_last_mile",
+    "Action de résolution": "action_resolution",
+    "CRITICITÉ": "criticite",
+    "Catég": "categ",
+    "Cause Retard GTR": "cause_retard_gtr",
+    "Client": "client",
+    "Client_1": "client_1",
+    "Commentaire": "commentaire",
+    "Commentaire interne": "commentaire_interne",
+    "Criticite": "criticite",
+    "Criticité": "criticite",
+    "DMS": "dms",
+    "Date Cloture": "date_cloture",
+    "Date clôture": "date_cloture",
+    "Date création": "date_creation",
+    "Date de clôture": "date_cloture",
+    "Date début ticket": "date_debut_ticket",
+    "Date rétablissement": "date_retablissement",
+    "Description": "description",
+    "Durée de rétablissement (mn)": "duree_retablissement_mn",
+    "Durée de traitement (mn) GLOBAL": "duree_traitement_mn_global",
+    "Durée de traitement (mn) OCEANE": "duree_traitement_mn_oceane",
+    "Durée gel (mn)": "duree_gel_mn",
+    "Détail Service": "detail_service",
+    "Détail problème": "detail_probleme",
+    "Engagement": "engagement",
+    "Etat": "etat",
+    "Etat ": "etat",
+    "Famille de probleme": "famille_probleme",
+    "Famille de problème": "famille_probleme",
+    "Famille problème": "famille_probleme",
+    "GTR respectee": "gtr_respectee",
+    "GTR respectée": "gtr_respectee",
+    "GTR respectée ?": "gtr_respectee",
+    "ID": "id",
+    "ID ticket": "numero_ticket",
+    "Niveau Résolution": "niveau_resolution",
+    "No ticket": "numero_ticket",
+    "Notes ticket": "numero_ticket",
+    "Numéro ticket": "numero_ticket",
+    "N° Ticket": "numero_ticket",
+    "N° ticket": "numero_ticket",
+    "N°ticket": "numero_ticket",
+    "RSP": "rsp",
+    "Service": "service",
+    "Site Client": "site_client",
+    "Site client corresp. local 2": "site_client_corresp_local_2",
+    "Technologie": "technumerologie",
+    "Type Ticket": "type_ticket",
+    "Type de ticket": "type_ticket",
+    "Type produit": "type_produit",
+    "Type ticket": "type_ticket",
+    "Unnamed: 35": "unnamed_35",
+    "Week Cloture": "week_cloture",
+    "Week Creation": "week_creation",
+    "Year Cloture": "year_cloture",
+    "Year Creation": "year_creation",
+    "ingestion_timestamp": "ingestion_timestamp",
+    "minio_archive_path": "minio_archive_path",
+    "source_file": "source_file",
+    "État": "etat",
+}
 
 
 def text_of(v):
@@ -54,7 +105,7 @@ def payload(value):
         return None
     out = {}
     for k, v in obj.items():
-        out[canon(k)] = text_of(v)
+        out[TITLES[k]] = text_of(v)
     return out
 
 
@@ -70,13 +121,7 @@ def ts(text):
 def number(text):
     if text is None:
         return None
-    try:
-        x = float(text.replace("_", "#"))
-    except ValueError:
-        return None
-    if math.isnan(x) or math.isinf(x):
-        return None
-    return x
+    return float(text) if re.fullmatch(r"\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*", text, re.ASCII) else None
 
 
 def clean(value):

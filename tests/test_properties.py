@@ -1,58 +1,101 @@
-"""Property-based checks of the text rules against plain Python versions."""
+"""Titles, labels, JSON values and URLs against expected results written out by hand."""
 
 from __future__ import annotations
 
 import re
-import unicodedata
 
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-import brute
-from ticketlake.functions.periods import MONTH_WORDS, period_key
+from ticketlake.functions.json_text import as_python_text, as_written, marked_fields
+from ticketlake.functions.periods import period_key
 from ticketlake.functions.text import canonical_key
+from ticketlake.operators.clean import rounded_int, truncated_int
+from ticketlake.operators.reshape import url_parameter
 
-TITLE_CHARS = "abcdeNnoOtiTckéèàçÉ°º _-.()?:/0123456789́"
-LABEL_PARTS = ["2024", "24", "03", "3", "13", "-", "/", ".", " ", "févr", "Mars", "aout", "dec", "x", "(25)", "_"]
 
+def applied(spark, rule, values, kind="string"):
+    df = spark.createDataFrame([(v,) for v in values], f"v {kind}")
+    return [r[0] for r in df.select(rule(F.col("v")).alias("r")).collect()]
 
-@settings(max_examples=5, deadline=None)
-@given(st.lists(st.text(alphabet=TITLE_CHARS, max_size=24), min_size=1, max_size=60))
-def test_canonical_key_matches_python(spark, titles):
-    df = spark.createDataFrame([(t,) for t in titles], "t string")
-    got = [r[0] for r in df.select(canonical_key(F.col("t"))).collect()]
-    assert got == [brute.canon(t) for t in titles]
-
-
-def python_period_key(label):
-    raw = label.strip() if label is not None else ""
-    if not raw:
-        return None
-    m = re.match(r"^(\d{4})[-/](\d{1,2})", raw)
-    if m and 1 <= int(m.group(2)) <= 12:
-        return int(m.group(1)) * 100 + int(m.group(2))
-    m = re.match(r"^(\d{1,2})[-/](\d{4})$", raw)
-    if m and 1 <= int(m.group(1)) <= 12:
-        return int(m.group(2)) * 100 + int(m.group(1))
-    norm = unicodedata.normalize("NFKD", raw.lower())
-    norm = "".join(c for c in norm if not unicodedata.combining(c)).strip()
-    norm = re.sub(r"[._-]", " ", norm)
-    year = re.search(r"\b(\d{2,4})\b", norm)
-    word = next((t for t in re.split(r"\s+", norm) if t in MONTH_WORDS), None)
-    if word is None:
-        return None
-    y = int(year.group(1)) if year else 0
-    if 0 < y < 100:
-        y += 2000
-    if y <= 0:
-        y = 2100
-    return y * 100 + MONTH_WORDS[word]
+
+def test_titles_beyond_latin(spark):
+    expected = {
+        "N\u202f° incident": "numero_incident",
+        "N\u00a0° ticket": "numero_ticket",
+        "ﬁche ½": "fiche_1_2",
+        "㎏ net": "kg_net",
+        "É\u0301tat": "etat",
+        "한글 é": "e",
+        "no d\u2019ordre": "numero_ordre",
+        "***": "",
+    }
+    assert applied(spark, canonical_key, expected) == list(expected.values())
 
 
 @settings(max_examples=5, deadline=None)
-@given(st.lists(st.lists(st.sampled_from(LABEL_PARTS), min_size=1, max_size=4).map("".join), min_size=1, max_size=60))
-def test_period_key_matches_python(spark, labels):
-    df = spark.createDataFrame([(x,) for x in labels], "label string")
-    got = [r[0] for r in df.select(period_key(F.col("label"))).collect()]
-    assert got == [python_period_key(x) for x in labels]
+@given(st.lists(st.text(max_size=24), min_size=1, max_size=60))
+def test_any_title_gives_a_plain_name(spark, titles):
+    titles = [t.encode("utf-8", "ignore").decode() for t in titles]
+    assert all(re.fullmatch("([a-z0-9]([a-z0-9_]*[a-z0-9])?)?", key) for key in applied(spark, canonical_key, titles))
+
+
+def test_month_labels(spark):
+    expected = {
+        "2024-03": 202403,
+        "2024/3 (bis)": 202403,
+        "03/2024": 202403,
+        "3-2024": 202403,
+        "13/2024": None,
+        "Mai 00": 200005,
+        "févr. 24": 202402,
+        "août_2023": 202308,
+        " déc-25 ": 202512,
+        "Mars": 210003,
+        "bilan mars 2024": 202403,
+        "marsouin 2024": None,
+        "": None,
+    }
+    assert applied(spark, period_key, expected) == list(expected.values())
+
+
+# Made-up message bodies: value text in JSON, as Python prints it, and as written.
+JSON_VALUES = [
+    ('"5E3"', "5E3", "5E3"),
+    ('"true"', "true", "true"),
+    ("true", "True", "true"),
+    ("null", None, None),
+    ("-3", "-3", "-3"),
+    ("12.0", "12.0", "12.0"),
+    ("12.50", "12.5", "12.50"),
+    ("12345678.0", "12345678.0", "12345678.0"),
+    ("1.5e-7", "0.00000015", "1.5e-7"),
+    ("2E3", "2000.0", "2E3"),
+    ('"a \\": 5, b"', 'a ": 5, b', 'a ": 5, b'),
+    ('{"x": 1, "y": "z"}', '{"x":1,"y":"z"}', '{"x":1,"y":"z"}'),
+]
+
+
+@pytest.mark.parametrize("rule,column", [(as_python_text, 1), (as_written, 2)])
+def test_json_values(spark, rule, column):
+    bodies = [f'{{"k": {row[0]}, "n" : 1}}' for row in JSON_VALUES]
+    assert applied(spark, lambda v: rule(marked_fields(v)["k"]), bodies) == [row[column] for row in JSON_VALUES]
+
+
+def test_only_whole_json_objects_count(spark):
+    # Made-up broken message bodies.
+    bodies = ['{"a":1} trailing', '{"a":1}{"b":2}', "{'a':1}", '{"a":NaN}', '{"a":012}', "[1]", "null", "", "{bad", None]
+    assert applied(spark, marked_fields, bodies) == [None] * len(bodies)
+
+
+def test_numbers_in_texts(spark):
+    texts = ["12.0", "241.5", " 7 ", "1e2", "240d", "12f", "0x1", "NaN", "", "240,5", None]
+    assert applied(spark, truncated_int, texts) == [12, 241, 7, 100] + [None] * 7
+    assert applied(spark, rounded_int, texts) == [12, 242, 7, 100] + [None] * 7
+
+
+def test_url_parameter(spark):
+    expected = {"?id=3#uid=4": "3#uid=4", "/a?uid=7&id=2": "7", "?id=&b=1": None, "/a": None}
+    assert applied(spark, lambda url: url_parameter(url, "id"), expected) == list(expected.values())

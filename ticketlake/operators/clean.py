@@ -15,13 +15,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ticketlake.functions.json_text import as_python_text, marked_fields
 from ticketlake.functions.periods import extract_months, french_month_name
 from ticketlake.functions.policy import DEFAULT_POLICY, Policy, responsibility, sla_status
-from ticketlake.functions.text import canonical_key, python_number_text
+from ticketlake.functions.text import canonical_key
 from ticketlake.schema import (
     BUSINESS_TIMESTAMPS,
     DURATION_COLUMNS,
     KEY,
+    SHEET_TITLES,
     TICKET_NAMES,
     TRUNCATED_INT_COLUMNS,
 )
@@ -35,71 +37,42 @@ ISO_TIMESTAMP = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d+)?$"
 # --- Row messages ----------------------------------------------------------
 
 
-# Largest number of distinct sheet titles turned into a literal lookup map.
-MAX_TITLES = 5_000
+def known_titles() -> Column:
+    """Literal map of the usual sheet titles to their canonical keys.
 
-
-def title_dictionary(titles: DataFrame, max_titles: int = MAX_TITLES) -> Column | None:
-    """Literal map raw title -> canonical key over the distinct titles of a frame.
-
-    Sheet titles repeat across millions of rows but have few distinct values,
-    so canonicalising each distinct title once and looking it up is far cheaper
-    than evaluating the rules on every key.  ``titles`` has one string column.
-    Returns None (rules evaluated inline) when there are more than
-    ``max_titles`` distinct titles.
+    The keys come from the same rules as any other title's; the optimizer works
+    them out once, when it plans the query.
     """
-    col = titles.columns[0]
-    distinct = titles.filter(F.col(col).isNotNull()).distinct()
-    sample = distinct.limit(max_titles + 1).select(col, canonical_key(F.col(col)).alias("k")).collect()
-    if not sample or len(sample) > max_titles:
-        return None
-    return F.create_map(*[x for r in sample for x in (F.lit(r[0]), F.lit(r[1]))])
+    return F.create_map(*(x for title, _ in SHEET_TITLES for x in (F.lit(title), canonical_key(F.lit(title)))))
 
 
-def normalize_keys(
-    messages: DataFrame, value_col: str = "value", out_col: str = "fields", use_dictionary: bool = True
-) -> DataFrame:
+def normalize_keys(messages: DataFrame, value_col: str = "value", out_col: str = "fields") -> DataFrame:
     """Add ``fields``: the payload's (canonical key, text value) entries.
 
     Keys are canonicalised; when several keys of one object collide, the one
-    written last wins.  Empty, malformed or non-object JSON gives NULL.
-    Entries are sorted by (key, position) and each entry is kept when the next
-    one has another key, which is linear in the number of keys.  With
-    ``use_dictionary`` the distinct titles are canonicalised first (one small
-    extra pass, see :func:`title_dictionary`); a streaming frame always
-    evaluates the rules inline.
+    written last wins.  Anything but one JSON object gives NULL.  Strings stay
+    as they are; numbers and booleans read as Python prints them.
     """
-    parsed = F.from_json(F.col(value_col), "map<string,string>")
-    titles = None
-    if use_dictionary and not messages.isStreaming:
-        titles = title_dictionary(messages.select(F.explode(F.map_keys(parsed)).alias("title")))
-    return normalize_map(messages, parsed, out_col, titles)
+    return normalize_map(messages, marked_fields(F.col(value_col)), out_col)
 
 
-def normalize_map(df: DataFrame, fields: Column, out_col: str = "fields", titles: Column | None = None) -> DataFrame:
+def normalize_map(df: DataFrame, fields: Column, out_col: str = "fields") -> DataFrame:
     """Canonical (field, value) entries of a title -> text map; the last colliding key wins.
 
-    ``titles`` is an optional literal map of known titles to canonical keys;
-    titles missing from it are canonicalised inline.
+    Entries are sorted by (key, position) and each is kept when the next one
+    has another key, which is linear in the number of keys.
     """
-    messages = df
-
-    def key_of(title: Column) -> Column:
-        if titles is None:
-            return canonical_key(title)
-        return F.coalesce(F.try_element_at(titles, title), canonical_key(title))
-
-    entries = F.map_entries(fields)
+    titles = known_titles()
     keyed = F.transform(
-        entries,
+        F.map_entries(fields),
         lambda e, i: F.struct(
-            key_of(e["key"]).alias("field"),
+            F.coalesce(F.try_element_at(titles, e["key"]), canonical_key(e["key"])).alias("field"),
             i.alias("pos"),
-            python_number_text(e["value"]).alias("value"),
+            as_python_text(e["value"]).alias("value"),
         ),
     )
     tmp = f"__{out_col}_sorted"
-    df = messages.withColumn(tmp, F.array_sort(keyed))
+    df = df.withColumn(tmp, F.array_sort(keyed))
     pairs = F.zip_with(
         F.col(tmp),
         F.slice(F.col(tmp), 2, F.greatest(F.size(F.col(tmp)), F.lit(1))),
@@ -159,9 +132,12 @@ def parse_timestamps(df: DataFrame, cols: Sequence[str] = BUSINESS_TIMESTAMPS) -
     return df.withColumns({c: parse_timestamp(F.col(c)) for c in cols})
 
 
+# A decimal number, with an optional exponent and white space around it.
+NUMBER = r"^\s*[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?\s*$"
+
+
 def _number(text: Column) -> Column:
-    d = text.try_cast("double")
-    return F.when(~F.isnan(d) & (F.abs(d) != F.lit(float("inf"))), d)
+    return F.when(text.rlike(NUMBER), text.try_cast("double"))
 
 
 def truncated_int(text: Column) -> Column:
@@ -197,14 +173,6 @@ def stamp_lineage(df: DataFrame, at: Column | None = None) -> DataFrame:
     return df.withColumn("ingestion_timestamp", stamp.cast("timestamp_ntz"))
 
 
-def type_ticket_record(df: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
-    """Type the 37 text columns of a wire record into the ticket schema."""
-    typed = cast_measures(parse_timestamps(df, BUSINESS_TIMESTAMPS))
-    return typed.withColumn("ingestion_timestamp", F.col("ingestion_timestamp").cast("timestamp_ntz")).select(
-        *keep, *TICKET_NAMES
-    )
-
-
 def clean_messages(
     messages: DataFrame,
     at: Column | None = None,

@@ -106,9 +106,6 @@ SHEET_TITLES: list[tuple[str, str]] = [
     ("Engagement", "engagement"),
 ]
 
-# Wire record of one row message: every ticket column as nullable text.
-WIRE_SCHEMA = T.StructType([T.StructField(n, T.StringType(), True) for n in TICKET_NAMES])
-
 # Other inputs.
 MESSAGE_SCHEMA = T.StructType(
     [
@@ -120,13 +117,6 @@ MESSAGE_SCHEMA = T.StructType(
         T.StructField("msg_time", T.TimestampNTZType(), False),
     ]
 )
-GRID_SCHEMA = T.StructType(
-    [
-        T.StructField("file", T.StringType(), False),
-        T.StructField("row_idx", T.IntegerType(), False),
-        T.StructField("cells", T.ArrayType(T.StringType(), True), False),
-    ]
-)
 BINARY_FILE_SCHEMA = T.StructType(
     [
         T.StructField("path", T.StringType(), False),
@@ -135,12 +125,3 @@ BINARY_FILE_SCHEMA = T.StructType(
         T.StructField("content", T.BinaryType(), False),
     ]
 )
-
-
-def ticket_select(prefix: str | None = None):
-    """Column list that projects a frame onto the ticket record, in order."""
-    from pyspark.sql import functions as F
-
-    if prefix:
-        return [F.col(f"{prefix}.{n}").alias(n) for n in TICKET_NAMES]
-    return [F.col(n) for n in TICKET_NAMES]
