@@ -1,52 +1,80 @@
-"""Versioned snapshots of a table on plain Parquet.
+"""A keyed ticket table on plain Parquet that is merged bucket by bucket.
 
-Plain Parquet has no MERGE, so a keyed merge writes a whole new version
-``<root>/v=<version>`` and never overwrites the version it reads.  A version
+Plain Parquet has no MERGE.  Tickets are dealt to hash buckets of their number,
+and a merge writes new versions of the buckets that it touches as
+``<root>/v=<version>/bucket=<n>``; the others stay where they are.  A version
 counts once Spark's commit marker ``_SUCCESS`` is present, so a job that dies
-mid-write leaves no half table behind; rewriting the same version (a replayed
-micro-batch) is idempotent.
+mid-write leaves no half table behind; merging the same version again (a
+replayed micro-batch) gives the same result.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable, Iterable
 
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-def _fs(spark: SparkSession, root: str):
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(root)
-    return path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), path, jvm
+from ticketlake.schema import KEY
+
+# Parts of the table that a merge can leave alone.  A table keeps the number that it was started with.
+BUCKETS = 64
+BUCKET = "bucket"
 
 
-def committed_versions(spark: SparkSession, root: str) -> list[int]:
-    """Versions under ``root`` whose write has committed, ascending."""
-    fs, path, jvm = _fs(spark, root)
-    if not fs.exists(path):
-        return []
-    out = []
-    for status in fs.listStatus(path):
-        name = status.getPath().getName()
-        if status.isDirectory() and name.startswith("v="):
-            marker = jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")
-            if fs.exists(marker):
-                out.append(int(name[2:]))
-    return sorted(out)
+def bucket_of(key: Column) -> Column:
+    return F.pmod(F.xxhash64(key), BUCKETS).cast("int")
 
 
 def version_path(root: str, version: int) -> str:
     return f"{root.rstrip('/')}/v={version:012d}"
 
 
-def latest_version(spark: SparkSession, root: str, before: int | None = None) -> int | None:
-    versions = [v for v in committed_versions(spark, root) if before is None or v < before]
-    return versions[-1] if versions else None
+def bucket_paths(spark: SparkSession, root: str, before: int | None = None) -> dict[int, str]:
+    """Folder of the latest committed version of each bucket, below version ``before`` if given."""
+    jvm = spark.sparkContext._jvm
+    top = jvm.org.apache.hadoop.fs.Path(root)
+    files = top.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not files.exists(top):
+        return {}
+    versions = sorted(status.getPath().toString() for status in files.listStatus(top) if status.getPath().getName().startswith("v="))
+    found = {}
+    for path in versions:
+        if before is not None and int(path.rpartition("v=")[2]) >= before:
+            break
+        if files.exists(jvm.org.apache.hadoop.fs.Path(path, "_SUCCESS")):
+            names = (status.getPath().getName() for status in files.listStatus(jvm.org.apache.hadoop.fs.Path(path)))
+            found |= {int(name.rpartition("=")[2]): f"{path}/{name}" for name in names if name.startswith(f"{BUCKET}=")}
+    return found
+
+
+def read_table_at(spark: SparkSession, root: str, before: int | None = None, buckets: Iterable[int] | None = None) -> DataFrame | None:
+    """The table, or some of its buckets; None where nothing is committed."""
+    paths = bucket_paths(spark, root, before)
+    chosen = [path for bucket, path in paths.items() if buckets is None or bucket in set(buckets)]
+    return spark.read.parquet(*chosen) if chosen else None
+
 
+def write_version(rows: DataFrame, root: str, version: int) -> None:
+    """Write new versions of the buckets that the rows belong to."""
+    dealt = rows.withColumn(BUCKET, bucket_of(F.col(KEY))).repartition(BUCKET)
+    dealt.write.mode("overwrite").partitionBy(BUCKET).parquet(version_path(root, version))
 
-def read_version(spark: SparkSession, root: str, version: int) -> DataFrame:
-    return spark.read.parquet(version_path(root, version))
 
+def merge_version(
+    updates: DataFrame, root: str, version: int, initial: DataFrame, merge: Callable[[DataFrame, DataFrame], DataFrame]
+) -> None:
+    """Merge updates into the buckets that they touch.
 
-def write_version(df: DataFrame, root: str, version: int) -> str:
-    path = version_path(root, version)
-    df.write.mode("overwrite").parquet(path)
-    return path
+    ``initial`` is the table before the first merge and is written once, as
+    version 0.  ``updates`` is read several times, so persist it first.
+    Without updates nothing is written.
+    """
+    spark = updates.sparkSession
+    touched = [row[0] for row in updates.select(bucket_of(F.col(KEY))).distinct().collect()]
+    if not touched:
+        return
+    if not bucket_paths(spark, root, before=version):
+        write_version(initial, root, 0)
+    current = read_table_at(spark, root, version, touched)
+    write_version(merge(initial.limit(0) if current is None else current, updates), root, version)

@@ -39,7 +39,7 @@ def stream_mails(spark: SparkSession, path: str) -> DataFrame:
 
 def mail_messages(mails: DataFrame, archive_path: str, at: dt.datetime | None = None, archive_mode: str = "append"):
     """(row messages, skipped attachments) of a batch of mails; archives the attachments."""
-    stamp = F.lit(at or dt.datetime.now()).cast("timestamp_ntz")
+    stamp = F.lit(str(at or dt.datetime.now())).cast("timestamp_ntz")
     attachments = mail.mail_attachments(mails).persist()
     archived = mail.archive_raw(attachments, archive_path, at=stamp, mode=archive_mode)
     files = archived.withColumn("file", F.concat_ws("/", F.col("mail_id").cast("string"), F.col("part_pos").cast("string")))

@@ -9,17 +9,17 @@ later file wins whatever the batch boundaries.
 
 from __future__ import annotations
 
-import logging
+import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ticketlake.operators import merge, sheets
 from ticketlake.schema import BINARY_FILE_SCHEMA, BUSINESS_NAMES, KEY, TICKET_NAMES, TICKET_SCHEMA
 from ticketlake.sources import snapshots, workbook
 from ticketlake.sources.tables import spread
+from ticketlake.streaming.messages import read_ticket_table
 
-log = logging.getLogger(__name__)
 ORDER = "__file_order"
 
 
@@ -78,35 +78,55 @@ def _with_order(tickets: DataFrame) -> DataFrame:
     )
 
 
+# What a file that can't be decoded starts with, for the reason reported.
+ZIP_START = b"PK"
+ERRORS = "errors"
+
+
+def error_reason(content: Column) -> Column:
+    return (
+        F.when(F.length(content) == 0, "empty")
+        .when(F.substring(content, 1, 2) == F.lit(ZIP_START), "damaged workbook")
+        .otherwise("not a workbook")
+    )
+
+
 class WorkbookSink:
-    """``foreachBatch`` sink writing one ticket-table version per non-empty batch."""
+    """``foreachBatch`` sink that merges landed workbooks into the buckets they touch.
 
-    def __init__(self, table_root: str, initial: DataFrame | None = None):
+    Files that can't be decoded are written to ``<table_root>-errors`` with the
+    reason and the run that met them, one folder per batch, so a replayed batch
+    repeats none.
+    """
+
+    def __init__(self, table_root: str, initial: DataFrame | None = None, run_id: str | None = None):
         self.table_root = table_root
         self.initial = initial
+        self.run_id = run_id or uuid.uuid4().hex
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
         rows, errors, decoded = file_rows(batch)
+        latest = merge.dedupe_batch(rows, KEY, ORDER).persist()
         try:
-            small = merge.broadcast_if_small(rows)
-            for r in errors.collect():
-                log.warning("skipped undecodable workbook %s: %s", r["file"], r["error"])
-            if small is None:
-                return
-            version = batch_id + 1
-            v = snapshots.latest_version(spark, self.table_root, before=version)
-            if v is not None:
-                current = snapshots.read_version(spark, self.table_root, v)
-            elif self.initial is not None:
-                current = _with_order(self.initial)
-            else:
-                current = _with_order(spark.createDataFrame([], TICKET_SCHEMA))
-            snapshots.write_version(merge_by_file_order(current, small), self.table_root, version)
+            initial = self.initial if self.initial is not None else batch.sparkSession.createDataFrame([], TICKET_SCHEMA)
+            skipped = batch.join(errors.select(F.col("file").alias("path")), "path", "left_semi")
+            report = skipped.select("path", "modification_time", "length", error_reason(F.col("content")).alias("reason"), F.lit(self.run_id).alias("run_id"))
+            report.write.mode("overwrite").parquet(f"{errors_path(self.table_root)}/batch={batch_id:012d}")
+            snapshots.merge_version(latest, self.table_root, batch_id + 1, _with_order(initial), merge_by_file_order)
         finally:
+            latest.unpersist()
             decoded.unpersist()
 
 
+def errors_path(table_root: str) -> str:
+    return f"{table_root.rstrip('/')}-{ERRORS}"
+
+
+def read_errors(spark: SparkSession, table_root: str) -> DataFrame:
+    """Landed files that could not be decoded, over all runs."""
+    return spark.read.parquet(errors_path(table_root)).drop("batch")
+
+
 def stream_workbooks(
     files: DataFrame, table_root: str, checkpoint: str, initial: DataFrame | None = None, available_now: bool = False
 ):
@@ -118,7 +138,5 @@ def stream_workbooks(
 
 
 def read_table_version(spark: SparkSession, table_root: str, initial: DataFrame | None = None) -> DataFrame:
-    v = snapshots.latest_version(spark, table_root)
-    if v is None:
-        return initial.select(*TICKET_NAMES) if initial is not None else spark.createDataFrame([], TICKET_SCHEMA)
-    return snapshots.read_version(spark, table_root, v).select(*TICKET_NAMES)
+    """The ticket table as last committed (``initial`` if nothing is)."""
+    return read_ticket_table(spark, table_root, initial)
