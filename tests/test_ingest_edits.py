@@ -183,15 +183,11 @@ def test_history_replay(spark, which):
     assert got == _table_rows(table)
 
 
-def test_key_rules_edge_cases(spark):
-    titles = ["N° ticket", "ID ticket", "Notes ticket", "Type ticket", "Durée de rétablissement (mn)",
-              "Technologie", "Numéro ticket", "N°ticket", "Date de clôture", "Unnamed: 35", "état"]
-    df = spark.createDataFrame([(t,) for t in titles], "t string")
+def test_titles_of_the_data(spark):
+    df = spark.createDataFrame([(t,) for t in brute.TITLES], "t string")
     from ticketlake.functions.text import canonical_key
 
-    got = [r[0] for r in df.select(canonical_key(F.col("t"))).collect()]
-    assert got == [brute.canon(t) for t in titles]
-    assert got[:3] == ["numero_ticket"] * 3 and got[5] == "technumerologie"
+    assert {r[0]: r[1] for r in df.select("t", canonical_key(F.col("t")).alias("key")).collect()} == brute.TITLES
 
 
 def test_broken_payloads_give_no_fields(spark):

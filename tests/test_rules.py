@@ -5,11 +5,12 @@ from __future__ import annotations
 import datetime as dt
 import json
 
+import pytest
 from pyspark.sql import functions as F
 
 from ticketlake.functions.policy import sla_status
-from ticketlake.operators import clean, edits, merge, reports
-from ticketlake.schema import TICKET_NAMES, TICKET_SCHEMA
+from ticketlake.operators import clean, edits, merge, reports, sheets, warehouse
+from ticketlake.schema import SHEET_TITLES, TICKET_NAMES, TICKET_SCHEMA
 
 
 def _ticket(**values):
@@ -96,21 +97,66 @@ def test_month_only_edit_stays_pending(spark):
     )
     statuses = {r["edit_id"]: r["status"] for r in edits.review_statuses(e, d).collect()}
     assert statuses == {1: "PENDING", 2: "approved"}
-    failed = {r["edit_id"]: r["reason"] for r in edits.failed_edits(e).collect()}
-    assert set(failed) == {3, 4}
+    failed = {(r["edit_id"], r["kind"], r["reason"], *r["bad_fields"]) for r in edits.edit_failures(e, d).collect()}
+    assert failed == {
+        (1, "approval", "no ticket column"), (3, "edit", "bad value", "duree_gel_mn"), (4, "edit", "ticket number changed")
+    }
+    ends = edits.edit_activity(e, d).collect()
+    assert [(r["submissions"], r["failed"], r["pending"], r["approved"], r["applied"]) for r in ends] == [(4, 2, 1, 1, 0)]
     t = spark.createDataFrame([_ticket(numero_ticket="TK1", client="A", duree_gel_mn=5)], TICKET_SCHEMA)
     out = edits.review_replay(t, e, d).collect()
     assert [(r["client"], r["duree_gel_mn"]) for r in out] == [("B", 5)]
 
 
 def test_failed_approvals_are_reported(spark):
-    # Made-up review grid submission that only changes the displayed month.
+    # Made-up review grid submissions that only change the displayed month.
     base = {"numero_ticket": "TK1", "client": "A", "Month_clos": "Mai"}
     e = spark.createDataFrame(
-        [_edit(1, "membre", base, dict(base, Month_clos="Juin"), dt.datetime(2024, 1, 1))],
+        [_edit(i, "membre", base, dict(base, Month_clos="Juin"), dt.datetime(2024, 1, 1)) for i in (1, 2)],
         "edit_id long, submitted_at timestamp_ntz, utilisateur string, role string, old_row string, new_row string",
     )
-    d = spark.createDataFrame([(1, "approve", dt.datetime(2024, 2, 1), "r")] * 2,
+    calls = [(1, "approve", 1), (1, "approve", 1), (2, "approve", 2), (2, "reject", 2), (2, "approve", 3)]
+    d = spark.createDataFrame([(i, what, dt.datetime(2024, 2, day), "r") for i, what, day in calls],
                               "edit_id long, decision string, decided_at timestamp_ntz, reviewer string")
-    got = edits.failed_approvals(e, d).collect()
-    assert [(r["edit_id"], r["reason"]) for r in got] == [(1, "no ticket column changed")]
+    got = sorted((r["edit_id"], r["failed_at"].day, r["reason"]) for r in edits.edit_failures(e, d).collect())
+    assert got == [(1, 1, "no ticket column"), (2, 2, "no ticket column")]
+
+
+def test_numbers_in_edits_are_compared_as_written(spark):
+    # Made-up review grid submissions.
+    rows = [(1, '{"numero_ticket": null, "a": 12.50, "b": 12345678.0}', '{"a": 12.5, "b": 12345678.0, "c": 1}')]
+    e = spark.createDataFrame([(i, dt.datetime(2024, 1, 1), "u", "membre", old, new) for i, old, new in rows],
+                              "edit_id long, submitted_at timestamp_ntz, utilisateur string, role string, old_row string, new_row string")
+    got = edits.edit_changes(e).collect()
+    assert [(r["field"], r["old_value"], r["new_value"]) for r in got] == [("a", "12.50", "12.5")]
+    shown = edits.pending_changes(e, edits.route_edits(e)).collect()
+    assert sorted(((r["numero_ticket"], r["field"], r["old_value"]) for r in shown), key=str) == [(None, "a", "12.50"), (None, "c", "")]
+
+
+def test_one_colliding_header_does_not_stop_the_others(spark):
+    grid = spark.createDataFrame(
+        [("a", 0, ["N° ticket", "Client", "Client", "Client_1", "\tEtat\n"]), ("a", 1, ["TK1", "x", "y", "z", "Clos"]),
+         ("b", 0, ["N° ticket", "Client"]), ("b", 1, ["TK2", "v"])],
+        "file string, row_idx int, cells array<string>",
+    )
+    got = {r["file"]: r["fields"] for r in sheets.grid_fields(grid).collect()}
+    assert got["a"] == {"N° ticket": "TK1", "Client": "x", "Client_2": "y", "Client_1": "z", "Etat": "Clos"}
+    assert got["b"] == {"N° ticket": "TK2", "Client": "v"}
+
+
+@pytest.mark.parametrize("zone", ["Europe/Paris", "America/New_York"])
+def test_times_do_not_depend_on_the_session(spark, zone):
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", zone)
+    try:
+        days = warehouse.dim_date(spark).agg(F.min("dim_date_id"), F.max("dim_date_id"), F.count("*")).first()
+        header = [None] * len(SHEET_TITLES)
+        for k, (title, _) in enumerate(SHEET_TITLES):
+            header[k] = title
+        row = ["TK1", "Clos", "2024-03-31 02:30:00", *[None] * (len(header) - 3)]
+        grid = spark.createDataFrame([("a", 3, header), ("a", 4, row)], "file string, row_idx int, cells array<string>")
+        read = sheets.legacy_rows(grid).select(F.col("date_debut_ticket").cast("string")).first()[0]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert tuple(days) == (dt.date(2020, 1, 1), dt.date(2030, 12, 30), 4017)
+    assert read == "2024-03-31 02:30:00"
