@@ -24,15 +24,21 @@ def components(edges: DataFrame) -> DataFrame:
     spark = edges.sparkSession
     a, b = edges.columns
     pairs = edges.where(F.col(a) != F.col(b)).select(F.greatest(a, b).alias("u"), F.least(a, b).alias("v")).distinct()
-    before = None
     while True:
         path = work_path(spark, "components")
         pairs.write.parquet(path)
         pairs = spark.read.parquet(path)
-        state = pairs.agg(F.count("*"), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first()
-        if state == before:
+        if _are_stars(pairs):
             return pairs.select(F.col("u").alias("node"), F.col("v").alias("component"))
-        before, pairs = state, _towards_smaller(_towards_larger(pairs))
+        pairs = _towards_smaller(_towards_larger(pairs))
+
+
+def _are_stars(pairs: DataFrame) -> bool:
+    """Whether each node either is a smallest node or points at one, and at nothing else."""
+    ends = pairs.select(F.col("u").alias("node"), F.lit(1).alias("points"), F.lit(0).alias("target"))
+    ends = ends.unionByName(pairs.select(F.col("v").alias("node"), F.lit(0).alias("points"), F.lit(1).alias("target")))
+    nodes = ends.groupBy("node").agg(F.sum("points").alias("points"), F.max("target").alias("target"))
+    return nodes.agg(F.count_if(F.expr("points + target > 1"))).first()[0] == 0
 
 
 def _towards_larger(pairs: DataFrame) -> DataFrame:

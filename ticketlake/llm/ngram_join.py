@@ -33,7 +33,7 @@ from ticketlake.llm.texts import LOWER_ASCII, SpanHasher, bound_batches, mix, te
 from ticketlake.sources.tables import read_table, work_path
 
 SHINGLE_WORDS = 5
-CHUNK_SETS = 400
+CHUNK_SETS = 200
 DEALT_SHINGLES = 1 << 20
 
 # Stands for "two or more sets" where a task has already found a shingle in several.
