@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -20,6 +20,7 @@ from ticketlake.functions.periods import extract_months, french_month_name
 from ticketlake.functions.policy import DEFAULT_POLICY, Policy, responsibility, sla_status
 from ticketlake.functions.text import canonical_key
 from ticketlake.schema import (
+    BUSINESS_NAMES,
     BUSINESS_TIMESTAMPS,
     DURATION_COLUMNS,
     KEY,
@@ -189,6 +190,57 @@ def clean_messages(
     return stamp_lineage(typed, at).select(*keep, *TICKET_NAMES)
 
 
+def message_losses(messages: DataFrame, states: Iterable[str] = CLOSED_STATES) -> DataFrame:
+    """What messages lose on the way into the ticket table: one row per loss with its reason.
+
+    A message lost whole has one row with a NULL ``field``; of any other, each
+    text that its date or number column can't hold is a loss.
+    """
+    fields = F.map_from_entries("fields")
+    read = normalize_keys(messages).select("msg_offset", fields.alias("fields"))
+    value = {name: F.try_element_at("fields", F.lit(name)) for name in [KEY, "etat", *BUSINESS_TIMESTAMPS, *TRUNCATED_INT_COLUMNS, *DURATION_COLUMNS]}
+
+    def loss(field: Column, reason: str, text: Column) -> Column:
+        return F.struct(field.cast("string").alias("field"), F.lit(reason).alias("reason"), text.cast("string").alias("value"))
+
+    rules = [
+        *((name, parse_timestamp, "not a date") for name in BUSINESS_TIMESTAMPS),
+        *((name, truncated_int, "not a number") for name in TRUNCATED_INT_COLUMNS),
+        *((name, rounded_int, "not a number") for name in DURATION_COLUMNS),
+    ]
+    values = F.array(*(F.when(value[name].isNotNull() & rule(value[name]).isNull(), loss(F.lit(name), reason, value[name])) for name, rule, reason in rules))
+    none = F.lit(None)
+    closed = F.coalesce(F.btrim(value["etat"]).isin(list(states)), F.lit(False))
+    losses = (
+        F.when(F.col("fields").isNull(), F.array(loss(none, "not an object", none)))
+        .when(~closed, F.array(loss(none, "not closed", value["etat"])))
+        .when(value[KEY].isNull(), F.array(loss(none, "no ticket", none)))
+        .otherwise(F.array_compact(values))
+    )
+    return read.select("msg_offset", F.inline(losses))
+
+
+def ticket_versions(messages: DataFrame) -> DataFrame:
+    """Every version of each ticket in the message log, with its period of validity.
+
+    ``messages`` are cleaned rows with ``msg_offset`` and ``msg_time``.  A row
+    opens a version where a ticket column differs from the row before it;
+    lineage columns don't count.
+    """
+    values = F.struct(*BUSINESS_NAMES[1:])
+    in_order = Window.partitionBy(KEY).orderBy("msg_offset")
+    rows = messages.filter(F.col(KEY).isNotNull()).withColumn("state", F.to_json(values))
+    opened = rows.withColumn("opens", F.coalesce((F.lag("state").over(in_order) != F.col("state")).cast("int"), F.lit(1)))
+    numbered = opened.withColumn("version", F.sum("opens").over(in_order).cast("int"))
+    first = F.min_by(F.struct("msg_time", "msg_offset", *BUSINESS_NAMES[1:]), "msg_offset").alias("first")
+    versions = numbered.groupBy(KEY, "version").agg(first, F.count("*").alias("messages"))
+    valid_to = F.lead("first.msg_time").over(Window.partitionBy(KEY).orderBy("version"))
+    return versions.select(
+        KEY, "version", F.col("first.msg_time").alias("valid_from"), valid_to.alias("valid_to"), F.col("first.msg_offset").alias("first_offset"), "messages",
+        *(f"first.{name}" for name in BUSINESS_NAMES[1:]),
+    )
+
+
 # --- Reports' helpers ------------------------------------------------------
 
 
