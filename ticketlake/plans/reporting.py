@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ticketlake.operators import clean, reports
-from ticketlake.sources.tables import read_table
+from ticketlake.sources.tables import read_table, work_path
 
 # Standard dashboard scope: every client, two closing years, first quarter and
 # second half-year (tokens as a user types them).
@@ -290,9 +290,12 @@ WHERE contains(lower(coalesce(client, '')), 'istantis')
 
 
 def report_pack_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten aggregate reports of the standard scope in long form (one scan)."""
-    pack, _breaches = reports.report_pack(_tickets(spark, data_dir), None, YEARS, PERIODS)
-    return pack
+    """The ten aggregate reports of the standard scope in long form, stored with the list of SLA breaches."""
+    pack, breaches = reports.report_pack(_tickets(spark, data_dir), None, YEARS, PERIODS)
+    path = work_path(spark, "report-pack")
+    breaches.write.parquet(f"{path}/breaches")
+    pack.write.parquet(f"{path}/reports")
+    return spark.read.parquet(f"{path}/reports")
 
 
 def period_label_order_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -312,7 +315,6 @@ def period_label_order_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def filtered_export_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write one CSV extract per client and closing year; return the rows written."""
     from ticketlake.sources.export import export_filtered
-    from ticketlake.sources.tables import work_path
 
     extract = clean.raw_data(_tickets(spark, data_dir), None, YEARS, None).filter(F.col("client").isNotNull())
     return export_filtered(extract, work_path(spark, "exports"))
