@@ -38,7 +38,7 @@ def _are_stars(pairs: DataFrame) -> bool:
     ends = pairs.select(F.col("u").alias("node"), F.lit(1).alias("points"), F.lit(0).alias("target"))
     ends = ends.unionByName(pairs.select(F.col("v").alias("node"), F.lit(0).alias("points"), F.lit(1).alias("target")))
     nodes = ends.groupBy("node").agg(F.sum("points").alias("points"), F.max("target").alias("target"))
-    return nodes.agg(F.count_if(F.expr("points + target > 1"))).first()[0] == 0
+    return nodes.agg(F.count_if(F.col("points") + F.col("target") > 1)).first()[0] == 0
 
 
 def _towards_larger(pairs: DataFrame) -> DataFrame:

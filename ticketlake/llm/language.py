@@ -27,8 +27,8 @@ DIMENSIONS = 16
 # Labelled documents that a model is fitted on, at most.
 TRAINING_ROWS = 4_000
 
-# A prediction is rejected where its calibrated probability is lower: it is then likelier wrong than right.
-REJECT_BELOW = 0.5
+# A prediction is rejected where its calibrated probability is hardly above that of a guess: under so many times as much.
+REJECT_CHANCE = 1.2
 
 UNKNOWN = "und"
 
@@ -46,6 +46,11 @@ class LanguageModel:
     scores: np.ndarray
     bias: np.ndarray
 
+    @property
+    def reject_below(self) -> float:
+        """Probability under which a prediction is rejected; even of two languages, one must be likelier than not."""
+        return min(0.5, REJECT_CHANCE / max(1, len(self.languages)))
+
     def predict(self, column: pa.Array) -> tuple[list[str], np.ndarray]:
         """Likeliest language and its calibrated probability; ``und`` and 0 without a letter."""
         names, chances = [], [np.zeros(0)]
@@ -164,7 +169,7 @@ def identify_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             names, chances = model.predict(batch.column("text"))
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(names, pa.string()), pa.array(chances), pa.array(chances < REJECT_BELOW)], ["doc_id", "lang_pred", "score", "rejected"])
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(names, pa.string()), pa.array(chances), pa.array(chances < model.reject_below)], ["doc_id", "lang_pred", "score", "rejected"])
 
     id_type = documents.schema["doc_id"].dataType.simpleString()
     return documents.select("doc_id", "text").mapInArrow(predict, f"doc_id {id_type}, lang_pred string, score double, rejected boolean")
@@ -175,7 +180,7 @@ def keep_identified(documents: DataFrame, model: LanguageModel) -> DataFrame:
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield batch.filter(pa.array(model.predict(batch.column("text"))[1] >= REJECT_BELOW))
+            yield batch.filter(pa.array(model.predict(batch.column("text"))[1] >= model.reject_below))
 
     return documents.mapInArrow(keep, documents.schema)
 
