@@ -20,6 +20,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ticketlake.llm.texts import bound_batches
 from ticketlake.sources.tables import read_table, work_path
 
 SEQUENCE_TOKENS = 2048
@@ -27,7 +28,7 @@ END_ID = 1
 TOKENIZER_FILE = "word_bpe_49k.json"
 
 # Encodings of distinct words are kept per worker up to this many, then forgotten.
-CACHED_WORDS = 600_000
+CACHED_WORDS = 500_000
 
 # Latin letters, then ASCII punctuation without the apostrophe.
 LETTERS_THEN_MARKS = re.compile("([A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u00ff]*)([!-&(-/:-@[-`{-~]*)")
@@ -120,6 +121,7 @@ def tokenize(documents: DataFrame, tokenizer_path: str, end_id: int = END_ID) ->
                     ["part", "place", "doc_id", "n_tokens", "ids"],
                 )
 
+    bound_batches(documents.sparkSession)
     id_type = documents.schema["doc_id"].dataType.simpleString()
     return documents.select("doc_id", "text").mapInArrow(encode, f"part long, place long, doc_id {id_type}, n_tokens long, ids binary")
 
