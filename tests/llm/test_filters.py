@@ -74,6 +74,12 @@ def test_quality_rules(spark):
     assert apply_quality_rules(documents(spark, []), rules).count() == 0
 
 
+def test_quality_rules_without_any_text(spark):
+    empty = documents(spark, [None, "", None, ""])
+    got = apply_quality_rules(empty, order_rules(empty)).collect()
+    assert sorted(tuple(r) for r in got) == [(k, 0, 0, 0, 0, 0, True, False) for k in range(4)]
+
+
 def test_quality_scores_of_unseen_texts(spark):
     good, bad = sentences(WORDS["en"], 60, 4), [re.sub(" ", "$$$ ", text) for text in sentences(WORDS["en"], 60, 5)]
     labelled = [(k, text, int(k < 50)) for k, text in enumerate(good[:50] + bad[:50])]

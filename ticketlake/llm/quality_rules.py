@@ -76,6 +76,8 @@ def rows_with_repeats(keys: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, n
 
 def repeated_lines(texts: Texts, hasher: SpanHasher) -> np.ndarray:
     """Lines of each text that hold a word and equal an earlier line."""
+    if not len(texts.data):
+        return np.zeros(len(texts), np.int64)
     breaks = np.flatnonzero(texts.data == 10)
     starts = np.union1d(texts.bounds[:-1], breaks + 1)
     starts = starts[starts < len(texts.data)]
