@@ -103,7 +103,7 @@ def postings(hashes: np.ndarray, owners: np.ndarray, parts: int) -> pa.RecordBat
     starts = np.flatnonzero(np.append(True, (part[1:] != part[:-1]) | (owners[1:] != owners[:-1]))[: len(part)])
     counts = np.diff(np.append(starts, len(part))).astype("<u4")
     sets, begins = owners[starts], np.flatnonzero(np.append(True, np.diff(part[starts]) != 0)[: len(starts)])
-    ends, stops = np.append(begins[1:], len(starts)), np.append(starts, len(part))
+    ends, stops = np.append(begins, len(starts))[1:], np.append(starts, len(part))
     rows = [(int(part[starts[a]]), sets[a:b].tobytes(), counts[a:b].tobytes(), hashes[stops[a] : stops[b]].tobytes()) for a, b in zip(begins, ends, strict=True)]
     return pa.RecordBatch.from_arrays([pa.array(column, kind) for column, kind in zip(zip(*rows, strict=True) if rows else ([],) * 4, (pa.int32(), *[pa.binary()] * 3), strict=True)], ["part", "sets", "counts", "hashes"])
 
@@ -432,6 +432,17 @@ def near_duplicates_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def keep_one_per_group(documents: DataFrame) -> DataFrame:
-    """One document of each near-duplicate group, the one of the smallest id, with all columns."""
-    copies = near_duplicates(documents).where("doc_id != component_id").select("doc_id")
-    return documents.join(stored(copies.distinct(), "copies"), "doc_id", "left_anti").select(documents.columns)
+    """One row of each near-duplicate group, the one of the smallest id, with all columns.
+
+    Rows of one id are told apart by their texts; of rows that agree in both,
+    one stays.
+    """
+    row_id = F.struct(documents["doc_id"], F.xxhash64(documents["text"]).alias("text_hash"))
+    groups = near_duplicates(documents.select(row_id.alias("doc_id"), "text")).groupBy(F.col("doc_id").alias("row_id"))
+    counted = groups.agg(F.bool_or(F.col("doc_id") != F.col("component_id")).alias("copy"), F.count("*").alias("times"))
+    copies = stored(counted.where("copy OR times > 1").select("row_id", "copy"), "copies")
+    kept = documents.join(copies, row_id == copies["row_id"], "left_anti")
+    again = copies.where("NOT copy")
+    if again.isEmpty():
+        return kept
+    return kept.unionByName(documents.join(again, row_id == again["row_id"], "left_semi").dropDuplicates(["doc_id", "text"]))
