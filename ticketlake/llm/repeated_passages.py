@@ -15,6 +15,9 @@ occurrences are compared by how far they also agree to the left.
 An anchor with more than ``ARRAY_SUFFIXES`` different surroundings is split up by
 content instead: each string of its surroundings is hashed and sent to the task
 of its hash.  Both ways give the same, exact result.
+
+Passages can be measured in words as well.  Each word then becomes a code of
+``CODE_BYTES``, and repeats are looked for in the strings of these codes.
 """
 
 from __future__ import annotations
@@ -28,14 +31,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ticketlake.llm.ngram_join import PARCELS, POSTINGS, groups_of, open_parcels, parcels, postings, read_postings, stored
-from ticketlake.llm.texts import SpanHasher, bound_batches, mix, squeeze, text_blocks, unsqueeze, utf8_rows
+from ticketlake.llm.texts import SpanHasher, bound_batches, mix, squeeze, text_blocks, unsqueeze, utf8_rows, word_spans
 from ticketlake.sources.tables import read_table
 
 REPEAT_BYTES = 400
 ANCHOR_BYTES = 32
-BEFORE = REPEAT_BYTES - ANCHOR_BYTES
 ARRAY_SUFFIXES = 200
 
+# A repeated passage of over 50 words is no text of its own, however short its words are.
+PASSAGE_WORDS = 51
+
+# Seven bits each, so that codes are valid text.
+CODE_BYTES = 5
+
 # How far repeats reach to both sides of an anchor's start.  All of them hold the anchor, so together they are one span.
 REACH = np.dtype([("before", "<i4"), ("after", "<i4")])
 REACHES = "around long, before int, after int"
@@ -52,37 +60,38 @@ def sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
     return np.minimum(backward[:count], forward[width - 1 : width - 1 + count])
 
 
-def find_anchors(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+def find_anchors(data: np.ndarray, bounds: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Row, place in its text, anchor hash and hash of the surroundings, for every anchor of a block."""
-    if len(data) < REPEAT_BYTES:
+    before = size - ANCHOR_BYTES
+    if len(data) < size:
         return (np.zeros(0, np.int64),) * 4
     hasher = SpanHasher(data)
     at = np.arange(len(data) - ANCHOR_BYTES + 1)
     hashes = hasher.spans(at, at + ANCHOR_BYTES)
     low = np.uint64(2 ** int(len(data)).bit_length() - 1)
-    smallest = sliding_minimum(hashes & ~low | at.astype(np.uint64), BEFORE + 1)  # the first of equals
+    smallest = sliding_minimum(hashes & ~low | at.astype(np.uint64), before + 1)  # the first of equals
     starts = np.arange(len(smallest))
     row = np.searchsorted(bounds, starts, "right") - 1
-    places = np.unique(smallest[starts + REPEAT_BYTES <= bounds[row + 1]] & low).astype(np.int64)
+    places = np.unique(smallest[starts + size <= bounds[row + 1]] & low).astype(np.int64)
     row = np.searchsorted(bounds, places, "right") - 1
-    left, right = np.maximum(places - BEFORE, bounds[row]), np.minimum(places + REPEAT_BYTES, bounds[row + 1])
+    left, right = np.maximum(places - before, bounds[row]), np.minimum(places + size, bounds[row + 1])
     around = mix(hasher.spans(left, right) + (places - left).astype(np.uint64)) ^ hashes[places]
     return row, places - bounds[row], hashes[places].view(np.int64), (around >> np.uint64(1)).astype(np.int64)
 
 
-def anchor_table(texts: DataFrame) -> DataFrame:
+def anchor_table(texts: DataFrame, size: int) -> DataFrame:
     """``key``, ``place``, ``anchor`` and ``around`` (the surroundings' hash) of every anchor."""
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first, _, data, bounds in text_blocks(batch.column("text")):
-                row, place, anchor, around = find_anchors(data, bounds)
+                row, place, anchor, around = find_anchors(data, bounds, size)
                 yield pa.RecordBatch.from_arrays([batch.column("key").take(pa.array(row + first)), pa.array(place.astype(np.int32)), pa.array(anchor), pa.array(around)], ["key", "place", "anchor", "around"])
 
     return texts.mapInArrow(scan, "key long, place int, anchor long, around long")
 
 
-def cut_surroundings(texts: DataFrame, wanted: DataFrame) -> DataFrame:
+def cut_surroundings(texts: DataFrame, wanted: DataFrame, size: int) -> DataFrame:
     """The bytes before (reversed) and from each wanted anchor on, with its other columns."""
     per_text = wanted.groupBy("key").agg(F.collect_list(F.struct("place", "anchor", "around", "contexts")).alias("wanted"))
 
@@ -93,8 +102,8 @@ def cut_surroundings(texts: DataFrame, wanted: DataFrame) -> DataFrame:
             found = rows.flatten()
             row = np.repeat(np.arange(batch.num_rows), rows.value_lengths().to_numpy(zero_copy_only=False))
             place = found.field("place").to_numpy() + bounds[row]
-            left = [data[max(p - BEFORE, a) : p][::-1].tobytes() for p, a in zip(place, bounds[row], strict=True)]
-            right = [data[p : min(p + REPEAT_BYTES, b)].tobytes() for p, b in zip(place, bounds[row + 1], strict=True)]
+            left = [data[max(p - size + ANCHOR_BYTES, a) : p][::-1].tobytes() for p, a in zip(place, bounds[row], strict=True)]
+            right = [data[p : min(p + size, b)].tobytes() for p, b in zip(place, bounds[row + 1], strict=True)]
             columns = [found.field("anchor"), found.field("around"), found.field("contexts"), pa.array(left, pa.binary()), pa.array(right, pa.binary())]
             yield pa.RecordBatch.from_arrays(columns, ["anchor", "around", "contexts", "left", "right"])
 
@@ -121,7 +130,7 @@ def prefix_intervals(ordered: list[bytes]) -> Iterator[tuple[int, int, int]]:
             stack.append((shared, first))
 
 
-def repeats_around(left: list[bytes], right: list[bytes]) -> np.ndarray:
+def repeats_around(left: list[bytes], right: list[bytes], size: int) -> np.ndarray:
     """For each surroundings of one anchor, how far around the anchor they recur elsewhere."""
     reach = np.zeros(len(right), REACH)
     order = sorted(range(len(right)), key=right.__getitem__)
@@ -129,7 +138,7 @@ def repeats_around(left: list[bytes], right: list[bytes]) -> np.ndarray:
         members = sorted(order[first:end], key=left.__getitem__)
         agree = np.array([0, *(common_prefix(left[a], left[b]) for a, b in zip(members[:-1], members[1:], strict=True)), 0])
         before = np.maximum(agree[:-1], agree[1:])
-        long = before + length >= REPEAT_BYTES
+        long = before + length >= size
         at = np.array(members)[long]
         reach["before"][at] = np.maximum(reach["before"][at], before[long])
         reach["after"][at] = np.maximum(reach["after"][at], length)
@@ -140,7 +149,7 @@ def reach_table(around: np.ndarray, reach: np.ndarray) -> pa.Table:
     return pa.table({"around": around, "before": reach["before"], "after": reach["after"]})
 
 
-def scan_suffix_arrays(table: pa.Table) -> pa.Table:
+def scan_suffix_arrays(table: pa.Table, size: int) -> pa.Table:
     """Reach of the repeats around the anchors of one task."""
     anchors = table.column("anchor").to_numpy()
     order = np.argsort(anchors, kind="stable")
@@ -148,7 +157,7 @@ def scan_suffix_arrays(table: pa.Table) -> pa.Table:
     reach = np.zeros(len(order), REACH)
     for first, count in zip(*groups_of(anchors[order]), strict=True):
         members = order[first : first + count]
-        reach[members] = repeats_around([left[k] for k in members], [right[k] for k in members])
+        reach[members] = repeats_around([left[k] for k in members], [right[k] for k in members], size)
     found = reach["after"] > 0
     return reach_table(table.column("around").to_numpy()[found], reach[found])
 
@@ -161,8 +170,8 @@ def merge_spans(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.nd
     return starts[np.append(0, apart + 1)], ends[np.append(apart, len(ends) - 1)]
 
 
-def spread_strings(contexts: DataFrame, parts: int) -> DataFrame:
-    """Every string of ``REPEAT_BYTES`` around the given anchors, by hash; the low 9 bits hold its place.
+def spread_strings(contexts: DataFrame, parts: int, size: int) -> DataFrame:
+    """Every string of ``size`` bytes around the given anchors, by hash; the low 9 bits hold its place.
 
     The hash covers the anchor and its place in the string, because one string
     of a text lies around several anchors.
@@ -173,23 +182,23 @@ def spread_strings(contexts: DataFrame, parts: int) -> DataFrame:
             hashes, owners = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
             for anchor, around, left, right in zip(*(batch.column(k).to_pylist() for k in ("anchor", "around", "left", "right")), strict=True):
                 data = np.frombuffer(left[::-1] + right, np.uint8)
-                at = np.arange(min(len(left), len(data) - REPEAT_BYTES) + 1)
+                at = np.arange(min(len(left), len(data) - size) + 1)
                 before = (len(left) - at).astype(np.uint64)
                 place = mix(before + np.uint64(anchor % 2**64))
-                hashes.append(mix(SpanHasher(data).spans(at, at + REPEAT_BYTES) + place) & ~np.uint64(511) | before)
+                hashes.append(mix(SpanHasher(data).spans(at, at + size) + place) & ~np.uint64(511) | before)
                 owners.append(np.full(len(at), around))
             yield postings(np.concatenate(hashes), np.concatenate(owners), parts)
 
     return contexts.select("anchor", "around", "left", "right").mapInArrow(spread, POSTINGS)
 
 
-def match_strings(table: pa.Table, parts: int) -> pa.Table:
+def match_strings(table: pa.Table, parts: int, size: int) -> pa.Table:
     """Reach of the strings of one hash range that occur twice, addressed by surroundings."""
     hashes, owners = read_postings(table)
-    _, sizes = groups_of(hashes >> np.uint64(9))
-    again = np.repeat(sizes > 1, sizes)
+    _, times = groups_of(hashes >> np.uint64(9))
+    again = np.repeat(times > 1, times)
     before = (hashes[again] & np.uint64(511)).astype(np.int32)
-    return parcels(*widest(owners[again], before, REPEAT_BYTES - before), parts)
+    return parcels(*widest(owners[again], before, size - before), parts)
 
 
 def widest(around: np.ndarray, before: np.ndarray, after: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -208,70 +217,113 @@ def gather_reach(table: pa.Table) -> pa.Table:
     return reach_table(*widest(around, reach["before"], reach["after"]))
 
 
-def repeated_spans(texts: DataFrame) -> DataFrame:
-    """``key`` and ``spans`` (start and end, which may lie outside the text) of each text with repeated passages; ``texts`` has ``key`` and ``text``."""
+def repeated_spans(texts: DataFrame, size: int = REPEAT_BYTES) -> DataFrame:
+    """``key`` and ``spans`` (start and end, which may lie outside the text) of each text with repeated passages of ``size`` bytes or more.
+
+    ``texts`` has ``key`` and ``text``; ``size`` is over ``ANCHOR_BYTES`` and under 512.
+    """
     parts = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    anchors = stored(anchor_table(texts), "anchors")
+    anchors = stored(anchor_table(texts, size), "anchors")
     again = anchors.groupBy("anchor").agg(F.count("*").alias("times")).where("times > 1").select("anchor")
     shared = stored(anchors.join(again, "anchor"), "shared-anchors")
 
     classes = shared.groupBy("anchor", "around").agg(F.count("*").alias("times"), F.min(F.struct("key", "place")).alias("one"))
     contexts = classes.groupBy("anchor").agg(F.count("*").alias("contexts"))
-    whole = classes.where("times > 1").select("around", F.lit(BEFORE).alias("before"), F.lit(REPEAT_BYTES).alias("after"))
+    whole = classes.where("times > 1").select("around", F.lit(size - ANCHOR_BYTES).alias("before"), F.lit(size).alias("after"))
     wanted = classes.join(contexts.where("contexts > 1"), "anchor").select("one.key", "one.place", "anchor", "around", "contexts")
-    around = stored(cut_surroundings(texts, wanted), "surroundings")
-    arrays = around.where(F.col("contexts") <= ARRAY_SUFFIXES).groupBy(F.pmod("anchor", F.lit(8 * parts))).applyInArrow(scan_suffix_arrays, REACHES)
-    matched = spread_strings(around.where(F.col("contexts") > ARRAY_SUFFIXES), parts).groupBy("part").applyInArrow(lambda table: match_strings(table, parts), PARCELS)
+    around = stored(cut_surroundings(texts, wanted, size), "surroundings")
+    arrays = around.where(F.col("contexts") <= ARRAY_SUFFIXES).groupBy(F.pmod("anchor", F.lit(8 * parts))).applyInArrow(lambda table: scan_suffix_arrays(table, size), REACHES)
+    matched = spread_strings(around.where(F.col("contexts") > ARRAY_SUFFIXES), parts, size).groupBy("part").applyInArrow(lambda table: match_strings(table, parts, size), PARCELS)
     strings = matched.groupBy("to").applyInArrow(gather_reach, REACHES)
     reach = whole.unionByName(arrays).unionByName(strings).groupBy("around").agg(F.max("before").alias("before"), F.max("after").alias("after"))
     span = F.struct((F.col("place") - F.col("before")).alias("start"), (F.col("place") + F.col("after")).alias("end"))
     return shared.join(reach, "around").groupBy("key").agg(F.collect_list(span).alias("spans"))
 
 
-def remove_repeats(documents: DataFrame, as_text: bool = False) -> DataFrame:
+def word_codes(texts: DataFrame) -> DataFrame:
+    """``key`` and ``text`` with a code of ``CODE_BYTES`` for each word and nothing between them."""
+    shifts = np.arange(0, 7 * CODE_BYTES, 7, dtype=np.uint64)
+
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for first, end, data, bounds in text_blocks(batch.column("text")):
+                starts, ends, first_word = word_spans(data, bounds)
+                codes = (SpanHasher(data).spans(starts, ends)[:, None] >> shifts & np.uint64(127)).astype(np.uint8).tobytes()
+                cuts = (first_word * CODE_BYTES).tolist()
+                coded = pa.array([codes[a:b] for a, b in zip(cuts[:-1], cuts[1:], strict=True)], pa.binary()).cast(pa.string())
+                yield pa.RecordBatch.from_arrays([batch.column("key").slice(first, end - first), coded], ["key", "text"])
+
+    return texts.mapInArrow(encode, "key long, text string")
+
+
+def spans_of_rows(column: pa.Array) -> list[tuple[np.ndarray, np.ndarray]]:
+    """Starts and ends of the spans of each row."""
+    cuts = np.append(0, np.cumsum(column.value_lengths().fill_null(0).to_numpy(zero_copy_only=False)))
+    starts, ends = (column.flatten().field(name).to_numpy() for name in ("start", "end"))
+    return [(starts[a:b], ends[a:b]) for a, b in zip(cuts[:-1], cuts[1:], strict=True)]
+
+
+def spans_of_words(text: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where the words lie in a text whose codes are within the given spans; codes cut in half don't count."""
+    begins, stops, _ = word_spans(text, np.array([0, len(text)]))
+    first, last = merge_spans(np.maximum(starts, 0), np.minimum(ends, len(begins) * CODE_BYTES))
+    return begins[-(-first // CODE_BYTES)], stops[last // CODE_BYTES - 1]
+
+
+def remove_repeats(documents: DataFrame, as_text: bool = False, words: int | None = None) -> DataFrame:
     """Documents with what is left of their texts.
 
     Returns all columns of ``documents``, then ``repeats``: a struct of
     ``n_bytes``, ``n_removed``, ``n_spans`` (maximal removed runs) and ``kept``
     (the remaining bytes, or their text without characters cut in half).  NULL
     and empty texts have nothing to remove; copies of a row lose the same.
+
+    With ``words``, repeated passages of that many words go too, whatever their
+    length in bytes and the white space between the words.
     """
     bound_batches(documents.sparkSession)
     others = [name for name in documents.columns if name != "text"]
     keyed = documents.select(F.xxhash64("doc_id", "text").alias("key"), F.struct(*others).alias("row"), "text")
     found = repeated_spans(keyed.select("key", "text"))
+    if words:
+        passages = repeated_spans(word_codes(keyed.select("key", "text")), words * CODE_BYTES)
+        found = found.join(passages.withColumnRenamed("spans", "passages"), "key", "full")
+    else:
+        found = found.withColumn("passages", F.lit(None).cast(found.schema["spans"].dataType))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts, spans = unsqueeze(batch.column("text")), batch.column("spans")
+            texts = unsqueeze(batch.column("text"))
             data, bounds = utf8_rows(texts)
             sizes = np.diff(bounds)
-            cuts = np.append(0, np.cumsum(spans.value_lengths().fill_null(0).to_numpy(zero_copy_only=False)))
-            starts, ends = (spans.flatten().field(name).to_numpy() for name in ("start", "end"))
+            spans, passages = (spans_of_rows(batch.column(name)) for name in ("spans", "passages"))
             removed, runs, kept = np.zeros(len(sizes), np.int64), np.zeros(len(sizes), np.int64), []
             for k, size in enumerate(sizes):
-                text, some = data[bounds[k] : bounds[k + 1]], slice(cuts[k], cuts[k + 1])
-                if cuts[k] == cuts[k + 1]:
+                text, (starts, ends) = data[bounds[k] : bounds[k + 1]], spans[k]
+                if len(passages[k][0]):
+                    more = spans_of_words(text, *passages[k])
+                    starts, ends = np.append(starts, more[0]), np.append(ends, more[1])
+                if not len(starts):
                     kept.append(text.tobytes())
                     continue
-                first, last = merge_spans(np.maximum(starts[some], 0), np.minimum(ends[some], size))
+                first, last = merge_spans(np.maximum(starts, 0), np.minimum(ends, size))
                 removed[k], runs[k] = (last - first).sum(), len(first)
                 kept.append(b"".join(text[a:b].tobytes() for a, b in zip([0, *last], [*first, size], strict=True)))
             left = pa.array([x.decode("utf-8", "ignore") for x in kept], pa.string()) if as_text else pa.array(kept, pa.binary())
             yield pa.RecordBatch.from_arrays([batch.column("row"), texts, pa.StructArray.from_arrays([*map(pa.array, (sizes, removed, runs)), left], ["n_bytes", "n_removed", "n_spans", "kept"])], ["row", "text", "repeats"])
 
     result = f"row {keyed.schema['row'].dataType.simpleString()}, text string, repeats struct<n_bytes:long,n_removed:long,n_spans:long,kept:{'string' if as_text else 'binary'}>"
-    done = squeeze(keyed).join(found, "key", "left").select("row", "text", "spans").mapInArrow(cut, result)
+    done = squeeze(keyed).join(found, "key", "left").select("row", "text", "spans", "passages").mapInArrow(cut, result)
     return done.select("row.*", "text", "repeats").select(*documents.columns, "repeats")
 
 
 def cut_repeats(documents: DataFrame) -> DataFrame:
-    """Documents without their repeated passages, with all their columns.
+    """Documents without their repeated passages, those of over 50 short words included, with all their columns.
 
     Documents that consist of nothing else are left out; ``n_chars``, where
     there is one, follows the text.
     """
-    left = remove_repeats(documents, as_text=True)
+    left = remove_repeats(documents, as_text=True, words=PASSAGE_WORDS)
     changed = F.col("repeats.n_removed") > 0
     kept = left.where(~changed | (F.trim("repeats.kept") != ""))
     kept = kept.withColumn("text", F.when(changed, F.col("repeats.kept")).otherwise(F.col("text")))
