@@ -125,6 +125,22 @@ def test_benchmark_items_in_documents(spark):
     assert find_leaks(documents(spark, []), bench).count() == 0
 
 
+def test_names_at_sentence_starts_and_short_items(spark):
+    filler = sentences(WORDS["en"], 1, 6, length=80)[0]
+    apples = "{0} has {1} apples. {0} buys {2} more apples. How many apples does {0} have now?"
+    texts = [
+        f"{filler} {apples.format('Anna', 7, 4)} {filler}",
+        f"{filler} {apples.format('Tom', 5, 3)}",
+        f"{filler} What is 17 + 25? {filler}",
+        f"{filler} What is 8 + 9? {filler}",
+        f"{filler} From 3 to 4 km, 5 6. {filler}",
+        apples.format("Anna", 7, 4).replace("Anna buys", "Paul buys"),
+    ]
+    bench = spark.createDataFrame([(1, apples.format("Tom", 5, 3)), (2, "What is 17 + 25?"), (3, "17 + 25")], "item_id int, text string")
+    got = {(r["doc_id"], r["item_id"], r["verbatim"]) for r in find_leaks(documents(spark, texts), bench).collect()}
+    assert got == {(0, 1, False), (1, 1, True), (2, 2, True), (2, 3, True), (3, 2, False)}
+
+
 PAGE = """<!DOCTYPE html><html><head><title>T</title><script>var t="</p>";</script></head><body><nav><a href="/">Home</a></nav>
 <div class="top"><a href="/x">Link {0}</a></div><article><h1>Title&nbsp;{0} &amp; more</h1><p><b>First   part<br>of {0}.<p>Second
 part {0}.</p><div class="terms">Read our terms.</div></article><section id="comments"><p>Nice {0}!</p></section><footer>&copy;</footer>"""

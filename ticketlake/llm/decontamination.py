@@ -2,7 +2,9 @@
 
 Numbers, names and units become typed placeholders, so that a question keeps
 its template when its values change.  Windows of five template words are
-hash-joined with those of the benchmark.  Windows that match at the same shift
+hash-joined with those of the benchmark; an item of fewer words is one window.
+A capital letter at the start of a sentence may start a name or not: there, the
+item decides.  It is a name if the item also has it within a sentence.  Windows that match at the same shift
 between item and document belong to one copy; in a copy, each value of the item
 must stand for one value of the document throughout.  An item counts as leaked
 where such copies hold three quarters of its windows.
@@ -29,14 +31,21 @@ UNITS = (
     "percent degree degrees dollar dollars euro euros cent cents"
 ).split()
 
-# A capital letter within a sentence starts a name; the mark keeps it apart from sentence starts.
+# A capital letter within a sentence starts a name; elsewhere it starts a name or a sentence.
 NAME_START = r"(?<=[\p{L}\p{N},;] )(?=\p{Lu}\p{Ll})"
-WORD = r"@?\p{L}+|\p{N}+(?:[.,]\p{N}+)*"
+OPEN_START = r"(?<![\p{L}\p{N}@])(?=\p{Lu}\p{Ll})"
+WORD = r"[@^]?\p{L}+|\p{N}+(?:[.,]\p{N}+)*"
 
 
-def template_words(text: Column) -> Column:
-    """Words and numbers of a text, names marked with ``@``."""
-    return F.regexp_extract_all(F.regexp_replace(text, NAME_START, "@"), F.lit(WORD), F.lit(0))
+def marked_words(text: Column) -> Column:
+    """Words and numbers of a text, names marked with ``@`` and words that may be names with ``^``."""
+    marked = F.regexp_replace(F.regexp_replace(F.translate(text, "@^", "  "), NAME_START, "@"), OPEN_START, "^")
+    return F.regexp_extract_all(marked, F.lit(WORD), F.lit(0))
+
+
+def plain(word: Column) -> Column:
+    """A word without its mark."""
+    return F.ltrim(word, F.lit("@^"))
 
 
 def slot(word: Column) -> Column:
@@ -48,14 +57,53 @@ def slot(word: Column) -> Column:
     )
 
 
-def template_windows(rows: DataFrame, key: str, prefix: str) -> DataFrame:
-    """One row per window of template words: key, place, hash and all words; a shorter text is one window."""
-    codes = F.transform(f"{prefix}_words", lambda word: F.xxhash64(F.coalesce(slot(word), F.lower(word))))
-    starts = F.sequence(F.lit(0), F.size("codes") - WINDOW_WORDS)
-    windows = F.when(F.size("codes") >= WINDOW_WORDS, F.transform(starts, lambda k: F.xxhash64(*(F.get("codes", k + i) for i in range(WINDOW_WORDS)))))
-    windows = windows.when(F.size("codes") > 0, F.array(F.xxhash64("codes")))
-    words = rows.select(F.col(key).alias(f"{prefix}_key"), template_words(F.col("text")).alias(f"{prefix}_words"))
-    return words.withColumn("codes", codes).select(f"{prefix}_key", f"{prefix}_words", F.posexplode(windows).alias(f"{prefix}_at", "window"))
+def code(word: Column) -> Column:
+    """What a word is hashed as: its placeholder, or itself in small letters."""
+    return F.xxhash64(F.coalesce(slot(word), F.lower(F.ltrim(word, F.lit("^")))))
+
+
+def open_code(word: Column, known: Column) -> Column:
+    """The code of a word, with one placeholder for all words that may be names."""
+    return F.when(word.startswith("^"), F.xxhash64(F.lit("^"))).otherwise(known)
+
+
+def windows_at(codes: str, starts: Column, size: int) -> Column:
+    """Place and hash of the windows of ``size`` codes that begin at the given places."""
+    return F.transform(starts, lambda k: F.struct(k.alias("at"), F.xxhash64(*(F.get(codes, k + i) for i in range(size))).alias("window")))
+
+
+def all_windows(words: str, size: int) -> Column:
+    """Windows of ``codes``, and of ``open_codes`` where a word may be a name."""
+    last = F.size(words) - size
+    places = F.filter(F.transform(words, lambda word, k: F.when(word.startswith("^"), k)), lambda k: k.isNotNull())
+    around = F.transform(places, lambda k: F.sequence(F.greatest(k - size + 1, F.lit(0)), F.greatest(F.least(k, last), F.lit(0))))
+    near = F.filter(F.array_distinct(F.flatten(around)), lambda k: k <= last)
+    found = F.concat(windows_at("codes", F.sequence(F.lit(0), last), size), windows_at("open_codes", near, size))
+    return F.when(last >= 0, found).otherwise(F.array().cast("array<struct<at:int,window:bigint>>"))
+
+
+def document_windows(documents: DataFrame, sizes: list[int]) -> DataFrame:
+    """One row per window of a document: key, place, hash and all words."""
+    words = documents.select(F.col("doc_id").alias("doc_key"), marked_words(F.col("text")).alias("doc_words"))
+    coded = words.withColumn("codes", F.transform("doc_words", code)).withColumn("open_codes", F.zip_with("doc_words", "codes", open_code))
+    windows = F.concat(*(all_windows("doc_words", size) for size in sizes))
+    return coded.select("doc_key", "doc_words", F.inline(windows).alias("doc_at", "window"))
+
+
+def item_windows(benchmark: DataFrame) -> DataFrame:
+    """One row per window of an item and way to read it: key, place, hash and the words of the window."""
+    marked = benchmark.select(F.col("item_id").alias("item_key"), marked_words(F.col("text")).alias("marked"))
+    name = F.transform("marked", lambda word: F.when(word.startswith("^") & F.array_contains("marked", F.concat(F.lit("@"), plain(word))), F.concat(F.lit("@"), plain(word))).otherwise(word))
+    coded = marked.withColumn("words", name).withColumns({"codes": F.transform("marked", code), "name_codes": F.transform("words", code)})
+    coded = coded.withColumn("open_codes", F.zip_with("marked", "codes", open_code))
+    windows = F.array().cast("array<struct<at:int,window:bigint>>")
+    for size in range(1, WINDOW_WORDS + 1):
+        fits = F.size("words") >= size if size == WINDOW_WORDS else F.size("words") == size
+        names = windows_at("name_codes", F.sequence(F.lit(0), F.size("words") - size), size)
+        windows = F.when(fits, F.array_union(all_windows("marked", size), names)).otherwise(windows)
+    return coded.select("item_key", "words", F.inline(windows).alias("item_at", "window")).select(
+        "item_key", "item_at", "window", F.slice("words", F.col("item_at") + 1, WINDOW_WORDS).alias("item_words")
+    )
 
 
 def find_leaks(documents: DataFrame, benchmark: DataFrame, min_share: float = MIN_SHARE) -> DataFrame:
@@ -64,18 +112,29 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, min_share: float = MI
     ``documents`` has ``doc_id`` and ``text``, ``benchmark`` has ``item_id``
     and ``text``.  Returns ``doc_id``, ``item_id``, ``share`` (of the item's
     windows that the document holds) and ``verbatim`` (no value differs).  NULL
-    and empty texts match nothing; an item of under five words matches only a
-    document of the same words.  Rows that repeat an id are judged together.
+    and empty texts match nothing.  An item of under five words that are all
+    values matches only the same values, or a document of nothing else.  Rows
+    that repeat an id are judged together.
     """
-    items = template_windows(benchmark, "item_id", "item")
-    spans = items.select("item_key", "item_at", "window", F.slice("item_words", F.col("item_at") + 1, WINDOW_WORDS).alias("item_words"))
-    sizes = items.groupBy("item_key").agg(F.countDistinct("item_at").alias("item_windows"))
-    if spans.count() <= BROADCAST_WINDOWS:
+    spans = item_windows(benchmark)
+    sizes = spans.groupBy("item_key").agg(F.countDistinct("item_at").alias("item_windows"))
+    counts = {row["size"]: row["count"] for row in spans.groupBy(F.size("item_words").alias("size")).count().collect()}
+    if sum(counts.values()) <= BROADCAST_WINDOWS:
         spans, sizes = F.broadcast(spans), F.broadcast(sizes)
-    matched = template_windows(documents, "doc_id", "doc").join(spans, "window")
-
-    doc_words = F.slice("doc_words", F.col("doc_at") + 1, WINDOW_WORDS)
-    pairs = F.filter(F.arrays_zip(F.col("item_words").alias("item"), doc_words.alias("doc")), lambda pair: slot(pair["item"]).isNotNull())
+    joined = document_windows(documents, sorted(counts) or [WINDOW_WORDS]).join(spans, "window")
+
+    doc_words = F.slice("doc_words", F.col("doc_at") + 1, F.size("item_words"))
+    words = F.arrays_zip(F.col("item_words").alias("item"), doc_words.alias("doc"))
+    same = F.forall("words", lambda pair: slot(pair["item"]).isNotNull() | (F.lower(plain(pair["item"])) == F.lower(plain(pair["doc"]))))
+    telling = (
+        (F.size("item_words") == WINDOW_WORDS)
+        | (F.size("doc_words") == F.size("item_words"))
+        | F.exists("item_words", lambda word: slot(word).isNull())
+        | F.forall("words", lambda pair: plain(pair["item"]) == plain(pair["doc"]))
+    )
+    matched = joined.withColumn("words", words).where(same & telling)
+    values = F.filter("words", lambda pair: slot(pair["item"]).isNotNull())
+    pairs = F.transform(values, lambda pair: F.struct(plain(pair["item"]).alias("item"), plain(pair["doc"]).alias("doc")))
     copies = (
         matched.select("doc_key", "item_key", "item_at", (F.col("doc_at") - F.col("item_at")).alias("shift"), pairs.alias("pairs"))
         .groupBy("doc_key", "item_key", "shift")
