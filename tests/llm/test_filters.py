@@ -155,3 +155,15 @@ def test_page_texts(spark, pages):
     for k in range(pages):
         assert got[k] == "\n".join([*links, "Title {0} & more", "First part of {0}.", "Second part {0}.", *constant]).format(k)
     assert (got[90], got[91], got[92]) == ("", "", "Only <text>")
+
+
+ARTICLE = """<html class="cookies-not-set"><head><title>T</title><body class="single has-sidebar"><div class="site-header">Menu</div><div class="widget"><article class="no-sidebar">
+<header><h1>Title {0}</h1></header><p>Text {0}.</p><figure><img src="x"><figcaption>Caption {0}</figcaption></figure><ul><li><a href="/{0}">Source {0}</a></li></ul>
+<div class="share">Share {0}</div></article></div><div id="comments"><article class="comment">Nice {0}!</article></div></body></html>"""
+
+
+@pytest.mark.parametrize("pages", [2, 12])
+def test_whole_articles_stay(spark, pages):
+    rows = [(k, f"https://a.example/{k}", ARTICLE.format(k)) for k in range(pages)]
+    got = {r["page_id"]: r["text"] for r in extract_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert got == {k: f"Title {k}\nText {k}.\nCaption {k}\nSource {k}" for k in range(pages)}

@@ -5,7 +5,7 @@ Over all pages of a site, every element path and every text in it has an
 occurrence vector: how often each page holds it.  Tokens with equal vectors form
 an equivalence class.  A text in the class of the element that holds it comes
 with that element on every page, so it belongs to the template; so does an
-element path whose text is mostly links.  Elements nested in a template element
+element path outside the article whose text is mostly links.  Elements nested in a template element
 of page furniture (menus, adverts, comments and the like) belong to it too.
 What remains are the slots that each page fills with its own text.
 
@@ -32,11 +32,17 @@ from ticketlake.sources.tables import read_table
 MIN_PAGES = 8
 
 # Elements and names of page furniture.
-FURNITURE_TAGS = set("nav header footer aside form button select textarea dialog menu head title noscript iframe svg template figure".split())
+FURNITURE_TAGS = set("nav header footer aside form button select textarea dialog menu head title noscript iframe svg template".split())
 FURNITURE_NAMES = re.compile(
-    r"(?:^|[^a-z])(?:ads?|adverts?|advertisement|banner|breadcrumbs?|comments?|consent|cookies?|disqus|footer|header|login|menu|nav|navbar|navigation|newsletter"
-    r"|notice|pagination|popup|promo|related|replies|respond|share|sharing|sidebar|signup|social|sponsored|subscribe|toolbar|widget)(?:$|[^a-z])"
+    r"(?:(?:site|page|main|top|bottom|left|right|primary|secondary|global|mobile|social|cookie|user)[-_])*"
+    r"(?:ads?|adverts?|advertisement|banner|breadcrumbs?|comments?|consent|cookies?|disqus|footer|header|login|menu|nav|navbar|navigation|newsletter"
+    r"|notice|pagination|popup|promo|related|replies|respond|share|sharing|sidebar|signup|social|sponsored|subscribe|toolbar|widget)"
+    r"(?:[-_](?:area|bar|banner|block|box|buttons?|container|form|icons?|inner|items?|links?|list|menu|notice|posts|section|slot|unit|widget|wrap|wrapper|[0-9]+))*"
 )
+
+# Elements that hold the page or its article; a form may be wrapped around them, other furniture elements have articles of their own.
+CONTENT_TAGS = set("html body main article".split())
+ASIDE_TAGS = FURNITURE_TAGS - {"form", "head"}
 VOID_TAGS = set("area base br col embed hr img input link meta param source track wbr".split())
 INLINE_TAGS = set("a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split())
 
@@ -52,7 +58,7 @@ NAMES = re.compile(r"(?:^|\s)(?:class|id|role)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s\"'
 
 
 class Block(NamedTuple):
-    """A run of text with the elements around it, and how much of it is links."""
+    """A run of text with the elements around it, and how much of it is links outside an article."""
 
     path: str
     text: str
@@ -65,10 +71,18 @@ class Element(NamedTuple):
     furniture: bool
 
 
+def is_furniture(name: str, names: str, in_article: bool) -> bool:
+    """Whether an element is page furniture by itself; the header of an article holds its title."""
+    if name in CONTENT_TAGS or (in_article and name == "header"):
+        return False
+    return name in FURNITURE_TAGS or any(FURNITURE_NAMES.fullmatch(x) and not (in_article and "header" in x) for x in names.split())
+
+
 def text_blocks_of(source: str) -> list[Block]:
     """Text blocks of a page in order, without those in page furniture."""
     root = Element("", "", False)
     stack, blocks, pieces, linked, at = [root], [], [], 0, 0
+    article_found = False
 
     def flush() -> None:
         nonlocal linked
@@ -83,7 +97,7 @@ def text_blocks_of(source: str) -> list[Block]:
         nonlocal linked
         text = html.unescape(text)
         pieces.append(text)
-        if any(x.name == "a" for x in stack):
+        if any(x.name == "a" for x in stack) and not any(x.name == "article" for x in stack):
             linked += len(text.strip())
 
     for tag in TAG.finditer(source):
@@ -109,7 +123,10 @@ def text_blocks_of(source: str) -> list[Block]:
                 del stack[depth:]
         if name not in VOID_TAGS:
             names = " ".join(x.strip("\"'") for x in NAMES.findall(tag["more"])).lower()
-            furniture = stack[-1].furniture or name in FURNITURE_TAGS or bool(names and FURNITURE_NAMES.search(names))
+            if name in ("html", "body") or (name in CONTENT_TAGS and not article_found and not any(x.name in ASIDE_TAGS for x in stack)):
+                stack = [x._replace(furniture=False) for x in stack]  # what is around the article is no furniture
+            article_found |= name == "article" and not stack[-1].furniture
+            furniture = stack[-1].furniture or is_furniture(name, names, any(x.name == "article" for x in stack))
             path = stack[-1].path if name in INLINE_TAGS else f"{stack[-1].path}>{name}" + (f".{names}" if names else "")
             stack.append(Element(name, path, furniture))
     if at < len(source):
