@@ -9,7 +9,7 @@ import pytest
 
 from ticketlake.llm.decontamination import find_leaks, remove_leaks
 from ticketlake.llm.language import fit_language_model, identify_languages, keep_identified
-from ticketlake.llm.licenses import scan_licenses
+from ticketlake.llm.licenses import KEYWORDS, SENTENCES, scan_licenses
 from ticketlake.llm.pages import extract_text
 from ticketlake.llm.quality_classifier import fit_neighbours, score_quality
 from ticketlake.llm.quality_rules import RULES, apply_quality_rules, order_rules
@@ -104,6 +104,58 @@ def test_licences(spark):
     assert [got[k] for k in range(len(got))] == [*texts.values(), *[[]] * len(ODD_TEXTS)]
 
 
+MIT = """MIT License
+
+Copyright (c) 2020 Somebody
+
+Permission is hereby granted, free of charge, to any person obtaining a copy
+of this software and associated documentation files (the "Software"), to deal
+in the Software without restriction, including without limitation the rights
+to use, copy, modify, merge, publish, distribute, sublicense, and/or sell
+copies of the Software, and to permit persons to whom the Software is
+furnished to do so, subject to the following conditions:
+
+The above copyright notice and this permission notice shall be included in all
+copies or substantial portions of the Software."""
+GPL = """# This program is free software{0} you can redistribute it and/or modify
+# it under the terms of the GNU General Public License as published by
+# the Free Software Foundation{1} either version {2} of the License, or
+# (at your option) any later version.
+#
+# You should have received a copy."""
+BSD = """Copyright (c) 2020, Somebody
+All rights reserved.
+
+Redistribution and use in source and binary forms, with or without
+modification, are permitted provided that the following conditions are met:
+
+1. Redistributions of source code must retain the above copyright notice."""
+ENDORSE = """
+3. Neither the name of the copyright holder nor the names of its
+   contributors may be used to endorse or promote products derived from
+   this software without specific prior written permission."""
+
+
+def test_licence_notices(spark):
+    texts = {
+        MIT: ["MIT"],
+        MIT.split("\n\n", 2)[2]: ["MIT"],
+        GPL.format(";", ";", 2): ["GPL-2.0-or-later"],
+        GPL.format(":", ",", 3): ["GPL-3.0-or-later"],
+        BSD: ["BSD-2-Clause"],
+        BSD + ENDORSE: ["BSD-3-Clause"],
+        "// SPDX-License-Identifier: MIT\npragma once;": ["MIT"],
+        "/* SPDX-License-Identifier: (GPL-2.0 WITH Linux-syscall-note OR EUPL-1.2) */": ["GPL-2.0-only", "EUPL-1.2"],
+        "This Source Code Form is subject to the terms of the Mozilla Public\nLicense, v. 2.0. If a copy": ["MPL-2.0"],
+        "This project is licensed under the MIT License - see the LICENSE file for details.": ["MIT"],
+        "Some heading\nReleased under the MIT License\nand more text": ["MIT"],
+        "This code is not licensed under the MIT License.": [],
+    }
+    got = {r["doc_id"]: r["licences"] for r in scan_licenses(documents(spark, list(texts))).collect()}
+    assert [got[k] for k in range(len(got))] == list(texts.values())
+    assert all(re.search(KEYWORDS, sentence) for sentence in SENTENCES if not sentence.startswith("under ") and "endorse" not in sentence)
+
+
 QUESTION = "A train leaves the old station at 7 and runs for 90 km before it meets another train that left at 7 too. How long did it run?"
 
 
