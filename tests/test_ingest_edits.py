@@ -208,3 +208,10 @@ def test_stream_clean_equals_batch(spark, sf001):
     got = rows_of_spark(spark.read.parquet(f"{root}/out").drop("ingestion_timestamp"))
     want = rows_of_spark(PI.message_clean_job(spark, sf001).drop("ingestion_timestamp"))
     assert got == want
+
+
+def test_log_positions_follow_time_across_partitions(spark):
+    rows = [(3, "2024-01-01 00:00:00.001", 900), (0, "2024-01-01 00:00:00.000", 5), (1, "2024-01-01 00:00:00.000", 6), (2, "2024-01-01 00:00:00.001", 7)]
+    df = spark.createDataFrame(rows, "place int, t string, o long")
+    placed = df.select("place", S.log_position(F.col("t").cast("timestamp"), F.col("o")).alias("position"))
+    assert [row.place for row in placed.orderBy("position").collect()] == [0, 1, 2, 3]

@@ -11,7 +11,7 @@ from ticketlake.functions.periods import period_key
 from ticketlake.operators import clean
 from ticketlake.plans import edits, ingest, reporting, sheets, warehouse
 from ticketlake.schema import KEY
-from ticketlake.sources import snapshots
+from ticketlake.sources import keyed
 from ticketlake.sources.export import export_filtered
 from ticketlake.sources.tables import read_table, work_path
 from ticketlake.streaming.messages import merge_by_position, with_positions
@@ -31,17 +31,32 @@ def test_extract_files_hold_exactly_the_rows(spark, sf001):
     assert folders <= files < folders + rows.count() / 10
 
 
-def test_one_ticket_rewrites_one_bucket(spark, sf001):
-    root = work_path(spark, "buckets")
+def test_one_ticket_rewrites_one_part(spark, sf001):
+    root = work_path(spark, "parts")
     tickets = with_positions(read_table(spark, sf001, "tickets"))
     one = tickets.limit(1).withColumn("client", F.lit("new")).withColumn("msg_offset", F.lit(1).cast("long")).persist()
-    snapshots.merge_version(one, root, 1, tickets, merge_by_position)
-    paths = snapshots.bucket_paths(spark, root)
-    assert [path for path in paths.values() if "v=000000000001" in path] == [paths[one.select(snapshots.bucket_of(F.col(KEY))).first()[0]]]
-    table = snapshots.read_table_at(spark, root)
+    keyed.merge_batch(tickets.limit(0), root, 0, tickets, merge_by_position)
+    assert keyed.read_merged(spark, root) is None
+    keyed.merge_batch(one.withColumn("client", F.lit("old")), root, 1, tickets, merge_by_position, rows_per_part=100)
+    before = set(keyed.read_merged(spark, root).inputFiles())
+    keyed.merge_batch(one.withColumn("msg_offset", F.lit(2).cast("long")), root, 2, tickets, merge_by_position)
+    table = keyed.read_merged(spark, root)
+    assert len(before) > 9 and len(before - set(table.inputFiles())) == 1
     assert table.count() == tickets.count() and table.filter("client = 'new'").count() == 1
 
 
+def test_a_crash_while_parts_are_swapped_loses_nothing(spark, sf001):
+    root = work_path(spark, "crash")
+    tickets = with_positions(read_table(spark, sf001, "tickets"))
+    updates = tickets.limit(50).withColumn("msg_offset", F.lit(1).cast("long")).persist()
+    keyed.merge_batch(updates, root, 7, tickets, merge_by_position, rows_per_part=100)
+    want = rows_of_spark(keyed.read_merged(spark, root))
+    # The state that a crash leaves: some parts are empty, and the batch is run again.
+    spark.read.parquet(f"{root}/rows").where("part < 5").where("false").write.mode("overwrite").parquet(f"{root}/rows")
+    keyed.merge_batch(updates, root, 7, tickets, merge_by_position)
+    assert rows_of_spark(keyed.read_merged(spark, root)) == want
+
+
 def test_landing_errors_are_kept_with_their_reason(spark, sf001):
     found = sheets.stream_workbook_errors_job(spark, sf001)
     files = read_table(spark, sf001, "landing_files").filter(F.col("path").endswith(".xlsx")).join(found.select("path", "reason", "run_id"), "path")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import re
 
 import pytest
@@ -78,6 +79,13 @@ JSON_VALUES = [
 ]
 
 
+def test_strings_that_look_like_fields_stay(spark):
+    texts = ['\\": 5,', '\\\\": 5,', 'a": 5, "b": true}', "\\", "C:\\\\", '"']
+    bodies = [json.dumps({"k": text, "n": 5, "last\\": True}) for text in texts]
+    fields = [{"k": text, "n": "5", "last\\": "True"} for text in texts]
+    assert applied(spark, lambda v: F.transform_values(marked_fields(v), lambda _, x: as_python_text(x)), bodies) == fields
+
+
 @pytest.mark.parametrize("rule,column", [(as_python_text, 1), (as_written, 2)])
 def test_json_values(spark, rule, column):
     bodies = [f'{{"k": {row[0]}, "n" : 1}}' for row in JSON_VALUES]

@@ -2,8 +2,9 @@
 
 Spark reads a JSON object into a text map, but prints numbers its own way and
 leaves no trace of what was a string.  So numbers and booleans are quoted before
-parsing, with a mark in front; the marks are Unicode noncharacters, which no
-exchanged text holds.
+parsing, with a mark in front.  Escaped backslashes are set aside meanwhile, so
+that a backslash before a quote always escapes it.  Both marks are Unicode
+noncharacters, which no exchanged text holds.
 """
 
 from __future__ import annotations
@@ -11,41 +12,39 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-NUMBER, BOOLEAN = "\ufdd0", "\ufdd1"
+BARE, BACKSLASH = "\ufdd0", "\ufdd1"
 
 # The quote that ends a name (not an escaped one), its colon, and a complete number or boolean.
-_AFTER_NAME = r'(?<!(?<!\\)\\)"(\s*:\s*)'
-_NUMBER = r"(-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?)"
+_AFTER_NAME = r'(?<!\\)"(\s*:\s*)'
+_VALUE = r"(-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?|true|false)"
 _END = r"(?=\s*[,}])"
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
 def marked_fields(text: Column) -> Column:
-    """Text map of a JSON object; numbers and booleans start with their mark.
+    """Text map of a JSON object; numbers and booleans start with a mark.
 
     NULL unless the text is one JSON object and nothing else.
     """
-    quoted = F.regexp_replace(text, _AFTER_NAME + _NUMBER + _END, f'"$1"{NUMBER}$2"')
-    quoted = F.regexp_replace(quoted, _AFTER_NAME + "(true|false)" + _END, f'"$1"{BOOLEAN}$2"')
+    pair = F.lit("\\\\")
+    quoted = F.regexp_replace(F.replace(text, pair, F.lit(BACKSLASH)), _AFTER_NAME + _VALUE + _END, f'"$1"{BARE}$2"')
+    quoted = F.replace(quoted, F.lit(BACKSLASH), pair)
     parsed = F.from_json(F.concat(F.lit("["), quoted, F.lit("]")), "array<map<string,string>>", _STRICT)
     return F.when(F.size(parsed) == 1, F.get(parsed, F.lit(0)))
 
 
 def as_written(value: Column) -> Column:
     """A marked value as its JSON text has it; objects and arrays within it too."""
-    nested = F.regexp_replace(value, f'"[{NUMBER}{BOOLEAN}]([^"]*)"', "$1")
-    return F.when(value.rlike(f"^[{NUMBER}{BOOLEAN}]"), F.substr(value, F.lit(2))).otherwise(nested)
+    nested = F.regexp_replace(value, f'"{BARE}([^"]*)"', "$1")
+    return F.when(value.startswith(BARE), F.substr(value, F.lit(2))).otherwise(nested)
 
 
 def as_python_text(value: Column) -> Column:
     """A marked value as the text that Python's ``str`` gives: 12.0, 0.001, True."""
-    number = F.substr(value, F.lit(2))
-    return (
-        F.when(value.startswith(BOOLEAN), F.initcap(number))
-        .when(value.startswith(NUMBER), F.when(number.rlike("^-?[0-9]+$"), number).otherwise(plain_double(number)))
-        .otherwise(as_written(value))
-    )
+    bare = F.substr(value, F.lit(2))
+    number = F.when(bare.rlike("^-?[0-9]+$"), bare).otherwise(plain_double(bare))
+    return F.when(value.startswith(BARE), F.when(bare.isin("true", "false"), F.initcap(bare)).otherwise(number)).otherwise(as_written(value))
 
 
 def plain_double(number: Column) -> Column:

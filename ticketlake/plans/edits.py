@@ -50,16 +50,18 @@ def queue_edits(edits: DataFrame, path: str) -> DataFrame:
 def submit_edits(tickets: DataFrame, edits: DataFrame, path: str) -> DataFrame:
     """Apply administrators' edits; queue the others and store failures under ``path``."""
     queue_edits(edits, path)
+    changes = _written(E.edit_changes(edits), f"{path}/changes")
     no_calls = edits.sparkSession.createDataFrame([], DECISION_SCHEMA)
-    _report(_written(E.edit_failures(edits, no_calls), f"{path}/failures"), "reason", "failed edits")
-    return E.apply_admin_edits(tickets, edits)
+    _report(_written(E.edit_failures(changes, no_calls), f"{path}/failures"), "reason", "failed edits")
+    return E.apply_admin_edits(tickets, changes)
 
 
 def review_edits(tickets: DataFrame, edits: DataFrame, decisions: DataFrame, path: str) -> DataFrame:
     """Replay edits and reviewer calls; store final statuses, failures and tickets under ``path``."""
-    E.review_statuses(edits, decisions).select("edit_id", "status").write.parquet(f"{path}/statuses")
-    _report(_written(E.edit_failures(edits, decisions), f"{path}/failures"), "reason", "failed edits and approvals")
-    return _written(E.review_replay(tickets, edits, decisions), f"{path}/tickets")
+    changes = _written(E.edit_changes(edits), f"{path}/changes")
+    E.review_statuses(changes, decisions).select("edit_id", "status").write.parquet(f"{path}/statuses")
+    _report(_written(E.edit_failures(changes, decisions), f"{path}/failures"), "reason", "failed edits and approvals")
+    return _written(E.review_replay(tickets, changes, decisions), f"{path}/tickets")
 
 
 def edit_queue_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -99,7 +101,7 @@ def edit_statuses_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def ticket_history_replay_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild the ticket table from messages, edits and reviewer calls, and store it with the final statuses."""
     path = work_path(spark, "ticket-history")
-    edits, decisions = _edits(spark, data_dir), read_table(spark, data_dir, "edit_decisions")
+    edits, decisions = _written(E.edit_changes(_edits(spark, data_dir)), f"{path}/changes"), read_table(spark, data_dir, "edit_decisions")
     cleaned = clean_messages(spread(read_table(spark, data_dir, "ticket_messages")), keep=("msg_offset", "msg_time"))
     messages = stored(cleaned, "cleaned-messages")
     E.review_statuses(edits, decisions).select("edit_id", "status").write.parquet(f"{path}/statuses")

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from ticketlake.operators import merge, sheets
 from ticketlake.schema import BINARY_FILE_SCHEMA, BUSINESS_NAMES, KEY, TICKET_NAMES, TICKET_SCHEMA
-from ticketlake.sources import snapshots, workbook
+from ticketlake.sources import keyed, workbook
 from ticketlake.sources.tables import spread
 from ticketlake.streaming.messages import read_ticket_table
 
@@ -92,7 +92,7 @@ def error_reason(content: Column) -> Column:
 
 
 class WorkbookSink:
-    """``foreachBatch`` sink that merges landed workbooks into the buckets they touch.
+    """``foreachBatch`` sink that merges landed workbooks into the parts of the table they touch.
 
     Files that can't be decoded are written to ``<table_root>-errors`` with the
     reason and the run that met them, one folder per batch, so a replayed batch
@@ -112,7 +112,7 @@ class WorkbookSink:
             skipped = batch.join(errors.select(F.col("file").alias("path")), "path", "left_semi")
             report = skipped.select("path", "modification_time", "length", error_reason(F.col("content")).alias("reason"), F.lit(self.run_id).alias("run_id"))
             report.write.mode("overwrite").parquet(f"{errors_path(self.table_root)}/batch={batch_id:012d}")
-            snapshots.merge_version(latest, self.table_root, batch_id + 1, _with_order(initial), merge_by_file_order)
+            keyed.merge_batch(latest, self.table_root, batch_id, _with_order(initial), merge_by_file_order)
         finally:
             latest.unpersist()
             decoded.unpersist()
