@@ -27,8 +27,8 @@ SEQUENCE_TOKENS = 2048
 END_ID = 1
 TOKENIZER_FILE = "word_bpe_49k.json"
 
-# Encodings of distinct words are kept per worker up to this many, then forgotten.
-CACHED_WORDS = 500_000
+# Encodings of distinct words are kept during a task up to this many, then forgotten.
+CACHED_WORDS = 300_000
 
 # Latin letters, then ASCII punctuation without the apostrophe.
 LETTERS_THEN_MARKS = re.compile("([A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u00ff]*)([!-&(-/:-@[-`{-~]*)")
@@ -54,6 +54,10 @@ class WordEncoder:
         self.largest_id = max(vocabulary.values())
         self._ends = np.zeros(self.largest_id + 1, bool)
         self._ends[[k for token, k in vocabulary.items() if token.endswith("</w>")]] = True
+        self.forget()
+
+    def forget(self) -> None:
+        """Drop the encodings of words, so that a worker without a task holds little memory."""
         self._words: dict[str, bytes] = {"": b""}
         self._runs: dict[str, bytes] = {"": b""}
 
@@ -61,7 +65,7 @@ class WordEncoder:
         """Little-endian unsigned 32-bit ids of each text; none for NULL."""
         split = [self._split(text) for text in texts]
         if len(self._words) > CACHED_WORDS:
-            self._words, self._runs = {"": b""}, {"": b""}
+            self.forget()
         self._learn({word for words in split for word in words}.difference(self._words))
         return [b"".join(map(self._words.__getitem__, words)) for words in split]
 
@@ -120,6 +124,7 @@ def tokenize(documents: DataFrame, tokenizer_path: str, end_id: int = END_ID) ->
                     [pa.array(np.full(len(ids), part)), pa.array(places), some.column("doc_id"), pa.array(sizes), pa.array([x.tobytes() for x in ids], pa.binary())],
                     ["part", "place", "doc_id", "n_tokens", "ids"],
                 )
+        encoder.forget()
 
     bound_batches(documents.sparkSession)
     id_type = documents.schema["doc_id"].dataType.simpleString()
