@@ -4,13 +4,14 @@ from __future__ import annotations
 
 import random
 import re
+import time
 
 import pytest
 
 from ticketlake.llm.decontamination import find_leaks, remove_leaks
 from ticketlake.llm.language import fit_language_model, identify_languages, keep_identified
 from ticketlake.llm.licenses import KEYWORDS, SENTENCES, scan_licenses
-from ticketlake.llm.pages import extract_text
+from ticketlake.llm.pages import extract_text, text_blocks_of
 from ticketlake.llm.quality_classifier import fit_neighbours, score_quality
 from ticketlake.llm.quality_rules import RULES, apply_quality_rules, order_rules
 
@@ -202,10 +203,8 @@ part {0}.</p><div class="terms">Read our terms.</div></article><section id="comm
 def test_page_texts(spark, pages):
     rows = [(k, f"https://a.example/{k}", PAGE.format(k)) for k in range(pages)] + [(90, None, None), (91, "x", ""), (92, "http://b.example", "<p>Only &lt;text&gt;")]
     got = {r["page_id"]: r["text"] for r in extract_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
-    # Few pages show no template, so that links and constant texts outside page furniture stay.
-    links, constant = (["Link {0}"], ["Read our terms."]) if pages < 8 else ([], [])
     for k in range(pages):
-        assert got[k] == "\n".join([*links, "Title {0} & more", "First part of {0}.", "Second part {0}.", *constant]).format(k)
+        assert got[k] == f"Title {k} & more\nFirst part of {k}.\nSecond part {k}.\nRead our terms."
     assert (got[90], got[91], got[92]) == ("", "", "Only <text>")
 
 
@@ -219,3 +218,45 @@ def test_whole_articles_stay(spark, pages):
     rows = [(k, f"https://a.example/{k}", ARTICLE.format(k)) for k in range(pages)]
     got = {r["page_id"]: r["text"] for r in extract_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
     assert got == {k: f"Title {k}\nText {k}.\nCaption {k}\nSource {k}" for k in range(pages)}
+
+
+def page_texts(spark, rows, **options) -> list[tuple]:
+    return sorted((r["page_id"], r["text"]) for r in extract_text(spark.createDataFrame(rows, "page_id long, url string, html string"), **options).collect())
+
+
+@pytest.mark.parametrize("headed", [9, 12])
+def test_headings_that_articles_share_stay(spark, headed):
+    page = "<article><h2>{1}</h2><p>Text {0}.</p></article><p>All rights reserved.</p>"
+    rows = [(k, "https://a.example/x", page.format(k, "Summary" if k < headed else f"Part {k}")) for k in range(12)]
+    wanted = [(k, f"{'Summary' if k < headed else f'Part {k}'}\nText {k}.") for k in range(12)]
+    assert page_texts(spark, rows) == wanted
+    assert page_texts(spark, rows, broadcast_tokens=0) == wanted
+    assert page_texts(spark, rows * 2) == sorted(wanted * 2)
+
+
+def test_no_pages(spark):
+    assert page_texts(spark, []) == []
+
+
+@pytest.mark.parametrize(
+    "source, text",
+    [
+        ('<p title=5">One.</p>', "One."),
+        ('<p title="a > b">One.</p>', "One."),
+        ("<p title = 'a > b' class=x>1 < 2 &amp; 3</p>", "1 < 2 & 3"),
+        ("<!--> One.<!-- <p>Two</p> --><p>Three<a href=x", "One. Three"),
+        ("<svg-icon>One.</svg-icon><script>if (a</b>c) d</script >Two.", "One. Two."),
+    ],
+)
+def test_markup_is_no_text(source, text):
+    assert " ".join(block.text for block in text_blocks_of(source)) == text
+
+
+@pytest.mark.parametrize("piece", ["<a ", "<p title='", "</script", "<div>", "<b><li>", "<form><main>", "<!"])
+def test_malformed_pages_take_linear_time(piece):
+    def seconds(times: int) -> float:
+        start = time.process_time()
+        text_blocks_of(piece * times)
+        return time.process_time() - start
+
+    assert seconds(80_000) < 8 * seconds(20_000) + 0.5

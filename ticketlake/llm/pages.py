@@ -1,15 +1,18 @@
 """Extract the main text of web pages by deducing each site's template.
 
 A page is a sequence of text blocks, each with the path of elements around it.
-Over all pages of a site, every element path and every text in it has an
-occurrence vector: how often each page holds it.  Tokens with equal vectors form
-an equivalence class.  A text in the class of the element that holds it comes
-with that element on every page, so it belongs to the template; so does an
-element path outside the article whose text is mostly links.  Elements nested in a template element
-of page furniture (menus, adverts, comments and the like) belong to it too.
-What remains are the slots that each page fills with its own text.
-
-Sites of few pages can't show a template and are deduced together.
+Text within an article (or within the main element of a page that has no
+article) is the page's own and always stays.  For all other text, every element
+path and every text in it has an occurrence vector: how often each different
+page of the site holds it.  Tokens with equal vectors form an equivalence class.
+A text in the class of the element that holds it comes with that element on
+every page, so it belongs to the template; so does an element path whose text is
+mostly links.  Elements of page furniture (menus, adverts, comments and the
+like) belong to it with all that is nested in them.  What remains are the slots
+that each page fills with its own text.
+
+Tags are read in one pass, in time linear in the length of the page: quotes
+count only around attribute values, and a tag that never ends takes the rest.
 """
 
 from __future__ import annotations
@@ -28,8 +31,11 @@ from pyspark.sql import functions as F
 from ticketlake.llm.ngram_join import stored
 from ticketlake.sources.tables import read_table
 
-# Different pages that a class must span, and that a site needs for a template of its own.
-MIN_PAGES = 8
+# Templates of up to this many tokens in all are sent to every task; more are joined by shuffle.
+BROADCAST_TOKENS = 1_000_000
+
+# Parts that the pages of each host are split into for that shuffle.
+HOST_PARTS = 64
 
 # Elements and names of page furniture.
 FURNITURE_TAGS = set("nav header footer aside form button select textarea dialog menu head title noscript iframe svg template".split())
@@ -50,25 +56,39 @@ INLINE_TAGS = set("a abbr b bdi bdo big br cite code data del dfn em font i img
 CLOSED_BY_KIND = set("p li dt dd tr td th option".split())
 
 TAG = re.compile(
-    r"<!--.*?(?:-->|\Z)|<(?P<raw>script|style|textarea|noscript|template|svg)\b.*?(?:</(?P=raw)\s*>|\Z)|<[!?][^>]*>"
-    r"|<(?P<end>/?)(?P<name>[a-z][^\s/>]*)(?P<more>(?:[^>\"']|\"[^\"]*\"|'[^']*')*)>",
+    r"<!--(?:-?>|.*?(?:--!?>|\Z))"
+    r"|<(?P<raw>script|style|textarea|noscript|template|svg)(?=[\s/>]).*?(?:</(?P=raw)(?=[\s/>])[^>]*(?:>|\Z)|\Z)"
+    r"|<(?P<end>/?)(?P<name>[a-z][^\s/>]*+)(?P<more>(?:=\s*+(?:\"[^\"]*+(?:\"|\Z)|'[^']*+(?:'|\Z)|[^\s>]*+)|[^>=]++)*+)(?:>|\Z)"
+    r"|<[!?/][^>]*(?:>|\Z)",
     re.IGNORECASE | re.DOTALL,
 )
 NAMES = re.compile(r"(?:^|\s)(?:class|id|role)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s\"'>]+)", re.IGNORECASE)
 
 
 class Block(NamedTuple):
-    """A run of text with the elements around it, and how much of it is links outside an article."""
+    """A run of text with the path of the elements around it, how much of it is links, and whether it is the page's own."""
 
-    path: str
+    path: int
     text: str
     linked: int
+    own: bool
 
 
 class Element(NamedTuple):
+    """An open element; ``block`` is the place of the innermost element around it that is no inline one."""
+
     name: str
-    path: str
+    path: int
     furniture: bool
+    block: int
+    article: bool = False
+    main: bool = False
+    link: bool = False
+
+
+def token(path: int, text: str) -> int:
+    """Code of an element or text below a path."""
+    return int.from_bytes(hashlib.blake2b(text.encode("utf-8", "replace"), digest_size=8, key=path.to_bytes(8, signed=True)).digest(), signed=True)
 
 
 def is_furniture(name: str, names: str, in_article: bool) -> bool:
@@ -80,16 +100,15 @@ def is_furniture(name: str, names: str, in_article: bool) -> bool:
 
 def text_blocks_of(source: str) -> list[Block]:
     """Text blocks of a page in order, without those in page furniture."""
-    root = Element("", "", False)
-    stack, blocks, pieces, linked, at = [root], [], [], 0, 0
+    stack, opened = [Element("", 0, False, 0)], Counter()
+    found, pieces, linked, at = [], [], 0, 0
     article_found = False
 
     def flush() -> None:
         nonlocal linked
         text = " ".join("".join(pieces).split())
         if text and not stack[-1].furniture:
-            block = next(x for x in reversed(stack) if x.name not in INLINE_TAGS)
-            blocks.append(Block(block.path, text, linked))
+            found.append((stack[-1], text, linked))
         pieces.clear()
         linked = 0
 
@@ -97,9 +116,13 @@ def text_blocks_of(source: str) -> list[Block]:
         nonlocal linked
         text = html.unescape(text)
         pieces.append(text)
-        if any(x.name == "a" for x in stack) and not any(x.name == "article" for x in stack):
+        if stack[-1].link:
             linked += len(text.strip())
 
+    def close(depth: int) -> None:
+        opened.subtract(x.name for x in stack[depth:])
+        del stack[depth:]
+
     for tag in TAG.finditer(source):
         if tag.start() > at:
             add(source[at : tag.start()])
@@ -107,38 +130,46 @@ def text_blocks_of(source: str) -> list[Block]:
         if not tag["name"]:
             continue
         name = tag["name"].lower()
-        if name not in INLINE_TAGS:
+        inline = name in INLINE_TAGS
+        if not inline:
             flush()
         elif name == "br":
             pieces.append(" ")
         if tag["end"]:
-            if any(x.name == name for x in stack):
-                while stack.pop().name != name:
-                    pass
+            if opened[name] > 0:
+                close(next(k for k in range(len(stack) - 1, 0, -1) if stack[k].name == name))
             continue
-        if name in CLOSED_BY_KIND or (name not in INLINE_TAGS and name not in VOID_TAGS):
+        if name in CLOSED_BY_KIND or (not inline and name not in VOID_TAGS):
             kind = name if name in CLOSED_BY_KIND else "p"
-            depth = next((k for k in range(len(stack) - 1, 0, -1) if stack[k].name not in INLINE_TAGS), 0)
-            if stack[depth].name == kind:
-                del stack[depth:]
-        if name not in VOID_TAGS:
-            names = " ".join(x.strip("\"'") for x in NAMES.findall(tag["more"])).lower()
-            if name in ("html", "body") or (name in CONTENT_TAGS and not article_found and not any(x.name in ASIDE_TAGS for x in stack)):
-                stack = [x._replace(furniture=False) for x in stack]  # what is around the article is no furniture
-            article_found |= name == "article" and not stack[-1].furniture
-            furniture = stack[-1].furniture or is_furniture(name, names, any(x.name == "article" for x in stack))
-            path = stack[-1].path if name in INLINE_TAGS else f"{stack[-1].path}>{name}" + (f".{names}" if names else "")
-            stack.append(Element(name, path, furniture))
+            if stack[stack[-1].block].name == kind:
+                close(stack[-1].block)
+        if name in VOID_TAGS:
+            continue
+        names = " ".join(x.strip("\"'") for x in NAMES.findall(tag["more"])).lower()
+        first = name in ("html", "body") and not opened[name]
+        if first or (name in CONTENT_TAGS and not article_found and not any(opened[x] > 0 for x in ASIDE_TAGS)):
+            depth = len(stack) - 1
+            while stack[depth].furniture:  # what is around the article is no furniture
+                stack[depth] = stack[depth]._replace(furniture=False)
+                depth -= 1
+        around = stack[-1]
+        article_found |= name == "article" and not around.furniture
+        furniture = around.furniture or is_furniture(name, names, around.article)
+        path = around.path if inline else token(around.path, f"{name} {names}")
+        block = around.block if inline else len(stack)
+        stack.append(Element(name, path, furniture, block, around.article or name == "article", around.main or name == "main", around.link or name == "a"))
+        opened[name] += 1
     if at < len(source):
         add(source[at:])
     flush()
-    return blocks
+    in_article = any(element.article for element, _, _ in found)
+    return [Block(element.path, text, linked, element.article if in_article else element.main) for element, text, linked in found]
 
 
 def page_tokens(pages: DataFrame) -> DataFrame:
-    """Element paths and texts of every page with their counts.
+    """Element paths and texts outside the articles with their counts, once for every different page of a host.
 
-    ``text`` is NULL for the path itself; ``page`` is a hash of the page's own
+    ``text`` is NULL for the path itself; ``page`` is a hash of the page's
     text, so that copies of a page are one page.
     """
 
@@ -147,67 +178,67 @@ def page_tokens(pages: DataFrame) -> DataFrame:
             rows = []
             for host, source in zip(batch.column("host").to_pylist(), batch.column("html").to_pylist(), strict=True):
                 blocks = text_blocks_of(source or "")
-                page = hashlib.blake2b("\n".join(block.text for block in blocks).encode(), digest_size=7).digest()
+                others = [block for block in blocks if not block.own]
+                if not others:
+                    continue
+                page = token(0, "\n".join(block.text for block in blocks))
                 held, chars, links = Counter(), Counter(), Counter()
-                for block in blocks:
+                for block in others:
                     held[block.path, None] += 1
-                    held[block.path, block.text] += 1
+                    held[block.path, token(block.path, block.text)] += 1
                     chars[block.path, None] += len(block.text)
                     links[block.path, None] += block.linked
-                rows += [(host, int.from_bytes(page), *token, times, chars[token], links[token]) for token, times in held.items()]
-            kinds = (pa.string(), pa.int64(), pa.string(), pa.string(), *[pa.int64()] * 3)
-            yield pa.RecordBatch.from_arrays([pa.array([row[k] for row in rows], kind) for k, kind in enumerate(kinds)], ["host", "page", "path", "text", "times", "chars", "linked"])
+                rows += [(host, page, *key, times, chars[key], links[key]) for key, times in held.items()]
+            yield pa.RecordBatch.from_arrays([pa.array([row[k] for row in rows], pa.int64()) for k in range(7)], ["host", "page", "path", "text", "times", "chars", "linked"])
 
-    found = pages.mapInArrow(scan, "host string, page long, path string, text string, times long, chars long, linked long")
-    return found.select("host", "page", F.xxhash64("path").alias("path"), F.when(F.col("text").isNotNull(), F.xxhash64("text")).alias("text"), "times", "chars", "linked")
+    found = pages.select("host", "html").mapInArrow(scan, "host long, page long, path long, text long, times long, chars long, linked long")
+    return found.groupBy("host", "page", "path", "text").agg(*(F.max(name).alias(name) for name in ("times", "chars", "linked")))
 
 
 def deduce_templates(pages: DataFrame) -> DataFrame:
-    """Template of every host: hashes of its link paths, and of its constant texts with their paths."""
-    hosts = pages.groupBy("host").agg(F.count("*").alias("pages")).select("host", F.when(F.col("pages") >= MIN_PAGES, F.col("host")).alias("site"))
-    tokens = page_tokens(pages).join(hosts, "host")
+    """Template tokens of every host: its link paths, and the constant texts that two or more different pages share."""
     vector = F.bit_xor(F.xxhash64("page", "times")).alias("vector")
-    counted = tokens.groupBy("site", "path", "text").agg(vector, F.approx_count_distinct("page").alias("pages"), F.sum("chars").alias("chars"), F.sum("linked").alias("linked"))
-    common = stored(counted.where(F.col("pages") >= MIN_PAGES), "page-tokens")
-    holders = common.where("text IS NULL").select(F.col("site").alias("of"), F.col("path").alias("held_by"), F.col("vector").alias("same"))
-    texts = common.where("text IS NOT NULL").join(holders, F.col("site").eqNullSafe(F.col("of")) & (F.col("path") == F.col("held_by")) & (F.col("vector") == F.col("same")))
-    parts = common.where("text IS NULL AND linked * 2 > chars").select("site", "path").unionByName(texts.select("site", F.xxhash64("path", "text").alias("path")))
-    templates = parts.groupBy("site").agg(F.collect_set("path").alias("template")).withColumnRenamed("site", "of")
-    return hosts.join(templates, F.col("site").eqNullSafe(F.col("of"))).select("host", "template")
+    shared = (F.min("page") != F.max("page")).alias("shared")
+    counted = page_tokens(pages).groupBy("host", "path", "text").agg(vector, shared, F.sum("chars").alias("chars"), F.sum("linked").alias("linked"))
+    common = stored(counted.where("shared OR linked * 2 > chars"), "page-tokens")
+    texts = common.where("shared AND text IS NOT NULL")
+    classes = texts.join(common.where("shared AND text IS NULL").select("host", "path", "vector"), ["host", "path", "vector"])
+    links = common.where("text IS NULL AND linked * 2 > chars")
+    parts = links.select("host", F.col("path").alias("token")).unionByName(classes.select("host", F.col("text").alias("token")))
+    return parts.groupBy("host").agg(F.collect_set("token").alias("template"))
 
 
-def extract_text(pages: DataFrame) -> DataFrame:
+def extract_text(pages: DataFrame, broadcast_tokens: int = BROADCAST_TOKENS) -> DataFrame:
     """Main text of every page.
 
     ``pages`` has ``page_id``, ``url`` and ``html``.  Returns ``page_id``,
     ``url``, ``text`` (blocks joined by line feeds; empty if none) and
     ``n_chars``.  NULL and empty pages give an empty text; pages without a host
-    are one site; repeated rows give equal rows; other columns are left out.
+    are one site; repeated rows give equal rows and change no other page; other
+    columns are left out.  Templates of over ``broadcast_tokens`` tokens are
+    joined by shuffle, with the pages of each host in ``HOST_PARTS`` parts.
     """
-    host = F.coalesce(F.lower(F.regexp_extract("url", "^[^/]*//([^/?#]*)", 1)), F.lit(""))
+    host = F.xxhash64(F.coalesce(F.lower(F.regexp_extract("url", "^[^/]*//([^/?#]*)", 1)), F.lit("")))
     pages = pages.select("page_id", "url", "html", host.alias("host"))
-    templates = deduce_templates(pages).withColumnRenamed("host", "of")
+    templates = stored(deduce_templates(pages), "templates")
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = [text_blocks_of(source or "") for source in batch.column("html").to_pylist()]
-            columns = [[[getattr(block, name) for block in blocks] for blocks in texts] for name in ("path", "text")]
-            yield pa.RecordBatch.from_arrays([batch.column("page_id"), batch.column("url"), batch.column("template"), *(pa.array(column, pa.list_(pa.string())) for column in columns)], ["page_id", "url", "template", "paths", "texts"])
-
+            texts = []
+            for source, template in zip(batch.column("html").to_pylist(), batch.column("template").to_pylist(), strict=True):
+                known = frozenset(template or ())
+                slots = (x.text for x in text_blocks_of(source or "") if x.own or not (x.path in known or token(x.path, x.text) in known))
+                texts.append("\n".join(slots))
+            yield pa.RecordBatch.from_arrays([batch.column("page_id"), batch.column("url"), pa.array(texts, pa.string())], ["page_id", "url", "text"])
+
+    if (templates.agg(F.sum(F.size("template"))).first()[0] or 0) <= broadcast_tokens:
+        matched = pages.join(F.broadcast(templates), "host", "left")
+    else:
+        parts = templates.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(HOST_PARTS - 1))))
+        matched = pages.withColumn("part", F.pmod(F.xxhash64("html"), F.lit(HOST_PARTS)).cast("int")).join(parts, ["host", "part"], "left")
     id_type = pages.schema["page_id"].dataType.simpleString()
-    blocks = (
-        pages.join(templates, F.col("host") == F.col("of"), "left")
-        .select("page_id", "url", "html", "template")
-        .mapInArrow(extract, f"page_id {id_type}, url string, template array<long>, paths array<string>, texts array<string>")
-    )
-    template = F.coalesce("template", F.array().cast("array<long>"))
-    pairs = F.arrays_zip(F.col("paths").alias("path"), F.col("texts").alias("text"))
-    filled = F.filter(
-        pairs,
-        lambda block: ~F.array_contains(template, F.xxhash64(block["path"])) & ~F.array_contains(template, F.xxhash64(F.xxhash64(block["path"]), F.xxhash64(block["text"]))),
-    )
-    text = F.array_join(F.when(F.size(template) > 0, filled["text"]).otherwise(F.col("texts")), "\n")
-    return blocks.select("page_id", "url", text.alias("text")).withColumn("n_chars", F.length("text").cast("long"))
+    texts = matched.select("page_id", "url", "html", "template").mapInArrow(extract, f"page_id {id_type}, url string, text string")
+    return texts.withColumn("n_chars", F.length("text").cast("long"))
 
 
 def page_text_job(spark: SparkSession, data_dir: str) -> DataFrame:
