@@ -260,3 +260,17 @@ def test_malformed_pages_take_linear_time(piece):
         return time.process_time() - start
 
     assert seconds(80_000) < 8 * seconds(20_000) + 0.5
+
+
+def test_names_that_only_start_sentences(spark):
+    item = "Tom has 5 apples. Tom buys 3 more apples. How many apples are left?"
+    changed = [item, item.replace("Tom", "Anna").replace("5", "7"), item.replace("Tom", "Anna", 1), "Tom has apples. How many?"]
+    found = find_leaks(documents(spark, changed), spark.createDataFrame([(1, item)], "item_id long, text string"))
+    assert sorted((r["doc_id"], r["verbatim"]) for r in found.collect()) == [(0, True), (1, False)]
+
+
+def test_leaks_in_a_very_long_text(spark):
+    item = "A farmer named Ole sells 12 eggs per day to the market and keeps the rest for breakfast."
+    filler = " ".join(f"word{chr(97 + k % 26)}{chr(97 + k // 26 % 26)} is" for k in range(100_000))
+    found = find_leaks(documents(spark, [filler, f"{filler} {item} {filler}"]), spark.createDataFrame([(1, item)], "item_id long, text string"))
+    assert [(r["doc_id"], r["share"]) for r in found.collect()] == [(1, 1.0)]

@@ -4,9 +4,10 @@ Numbers, names and units become typed placeholders, so that a question keeps
 its template when its values change.  Windows of five template words are
 hash-joined with those of the benchmark; an item of fewer words is one window.
 A capital letter at the start of a sentence may start a name or not: there, the
-item decides.  It is a name if the item also has it within a sentence.  Windows that match at the same shift
-between item and document belong to one copy; in a copy, each value of the item
-must stand for one value of the document throughout.  An item counts as leaked
+item decides.  It is a name if the item also has it within a sentence, or starts
+several sentences with it and never has it in small letters.  Windows that match
+at the same shift between item and document belong to one copy; in a copy, each
+value of the item must stand for one value of the document throughout.  An item counts as leaked
 where such copies hold three quarters of its windows.
 
 Everything runs as built-in column functions.
@@ -34,6 +35,7 @@ UNITS = (
 # A capital letter within a sentence starts a name; elsewhere it starts a name or a sentence.
 NAME_START = r"(?<=[\p{L}\p{N},;] )(?=\p{Lu}\p{Ll})"
 OPEN_START = r"(?<![\p{L}\p{N}@])(?=\p{Lu}\p{Ll})"
+WINDOWS = "array<struct<at:int,window:bigint,held:array<string>>>"
 WORD = r"[@^]?\p{L}+|\p{N}+(?:[.,]\p{N}+)*"
 
 
@@ -67,43 +69,44 @@ def open_code(word: Column, known: Column) -> Column:
     return F.when(word.startswith("^"), F.xxhash64(F.lit("^"))).otherwise(known)
 
 
-def windows_at(codes: str, starts: Column, size: int) -> Column:
-    """Place and hash of the windows of ``size`` codes that begin at the given places."""
-    return F.transform(starts, lambda k: F.struct(k.alias("at"), F.xxhash64(*(F.get(codes, k + i) for i in range(size))).alias("window")))
+def windows_at(words: str, codes: str, starts: Column, size: int) -> Column:
+    """Place, hash and words of the windows of ``size`` codes that begin at the given places."""
+    return F.transform(starts, lambda k: F.struct(k.alias("at"), F.xxhash64(*(F.get(codes, k + i) for i in range(size))).alias("window"), F.slice(words, k + 1, size).alias("held")))
 
 
-def all_windows(words: str, size: int) -> Column:
-    """Windows of ``codes``, and of ``open_codes`` where a word may be a name."""
+def all_windows(words: str, size: int, held: str | None = None) -> Column:
+    """Windows of ``codes``, and of ``open_codes`` where a word may be a name; they hold words of ``held``, or of ``words``."""
     last = F.size(words) - size
     places = F.filter(F.transform(words, lambda word, k: F.when(word.startswith("^"), k)), lambda k: k.isNotNull())
     around = F.transform(places, lambda k: F.sequence(F.greatest(k - size + 1, F.lit(0)), F.greatest(F.least(k, last), F.lit(0))))
     near = F.filter(F.array_distinct(F.flatten(around)), lambda k: k <= last)
-    found = F.concat(windows_at("codes", F.sequence(F.lit(0), last), size), windows_at("open_codes", near, size))
-    return F.when(last >= 0, found).otherwise(F.array().cast("array<struct<at:int,window:bigint>>"))
+    found = F.concat(windows_at(held or words, "codes", F.sequence(F.lit(0), last), size), windows_at(held or words, "open_codes", near, size))
+    return F.when(last >= 0, found).otherwise(F.array().cast(WINDOWS))
 
 
 def document_windows(documents: DataFrame, sizes: list[int]) -> DataFrame:
-    """One row per window of a document: key, place, hash and all words."""
+    """One row per window of a document: key, number of words in the text, place, hash and the words of the window."""
     words = documents.select(F.col("doc_id").alias("doc_key"), marked_words(F.col("text")).alias("doc_words"))
     coded = words.withColumn("codes", F.transform("doc_words", code)).withColumn("open_codes", F.zip_with("doc_words", "codes", open_code))
     windows = F.concat(*(all_windows("doc_words", size) for size in sizes))
-    return coded.select("doc_key", "doc_words", F.inline(windows).alias("doc_at", "window"))
+    # The size is taken first, so that no window's row carries all words of the text.
+    return coded.withColumn("doc_size", F.size("doc_words")).select("doc_key", "doc_size", F.inline(windows).alias("doc_at", "window", "doc_words"))
 
 
 def item_windows(benchmark: DataFrame) -> DataFrame:
     """One row per window of an item and way to read it: key, place, hash and the words of the window."""
     marked = benchmark.select(F.col("item_id").alias("item_key"), marked_words(F.col("text")).alias("marked"))
-    name = F.transform("marked", lambda word: F.when(word.startswith("^") & F.array_contains("marked", F.concat(F.lit("@"), plain(word))), F.concat(F.lit("@"), plain(word))).otherwise(word))
+    within = lambda word: F.array_contains("marked", F.concat(F.lit("@"), plain(word)))
+    again = lambda word: (F.size(F.filter("marked", lambda other: other == word)) > 1) & ~F.array_contains("marked", F.lower(plain(word)))
+    name = F.transform("marked", lambda word: F.when(word.startswith("^") & (within(word) | again(word)), F.concat(F.lit("@"), plain(word))).otherwise(word))
     coded = marked.withColumn("words", name).withColumns({"codes": F.transform("marked", code), "name_codes": F.transform("words", code)})
     coded = coded.withColumn("open_codes", F.zip_with("marked", "codes", open_code))
-    windows = F.array().cast("array<struct<at:int,window:bigint>>")
+    windows = F.array().cast(WINDOWS)
     for size in range(1, WINDOW_WORDS + 1):
         fits = F.size("words") >= size if size == WINDOW_WORDS else F.size("words") == size
-        names = windows_at("name_codes", F.sequence(F.lit(0), F.size("words") - size), size)
-        windows = F.when(fits, F.array_union(all_windows("marked", size), names)).otherwise(windows)
-    return coded.select("item_key", "words", F.inline(windows).alias("item_at", "window")).select(
-        "item_key", "item_at", "window", F.slice("words", F.col("item_at") + 1, WINDOW_WORDS).alias("item_words")
-    )
+        names = windows_at("words", "name_codes", F.sequence(F.lit(0), F.size("words") - size), size)
+        windows = F.when(fits, F.array_union(all_windows("marked", size, "words"), names)).otherwise(windows)
+    return coded.select("item_key", F.inline(windows).alias("item_at", "window", "item_words"))
 
 
 def find_leaks(documents: DataFrame, benchmark: DataFrame, min_share: float = MIN_SHARE) -> DataFrame:
@@ -121,14 +124,13 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, min_share: float = MI
     counts = {row["size"]: row["count"] for row in spans.groupBy(F.size("item_words").alias("size")).count().collect()}
     if sum(counts.values()) <= BROADCAST_WINDOWS:
         spans, sizes = F.broadcast(spans), F.broadcast(sizes)
-    joined = document_windows(documents, sorted(counts) or [WINDOW_WORDS]).join(spans, "window")
+    joined = document_windows(documents, sorted(counts) or [WINDOW_WORDS]).join(spans, "window").where(F.size("item_words") == F.size("doc_words"))
 
-    doc_words = F.slice("doc_words", F.col("doc_at") + 1, F.size("item_words"))
-    words = F.arrays_zip(F.col("item_words").alias("item"), doc_words.alias("doc"))
+    words = F.arrays_zip(F.col("item_words").alias("item"), F.col("doc_words").alias("doc"))
     same = F.forall("words", lambda pair: slot(pair["item"]).isNotNull() | (F.lower(plain(pair["item"])) == F.lower(plain(pair["doc"]))))
     telling = (
         (F.size("item_words") == WINDOW_WORDS)
-        | (F.size("doc_words") == F.size("item_words"))
+        | (F.col("doc_size") == F.size("item_words"))
         | F.exists("item_words", lambda word: slot(word).isNull())
         | F.forall("words", lambda pair: plain(pair["item"]) == plain(pair["doc"]))
     )
