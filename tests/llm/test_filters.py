@@ -274,3 +274,20 @@ def test_leaks_in_a_very_long_text(spark):
     filler = " ".join(f"word{chr(97 + k % 26)}{chr(97 + k // 26 % 26)} is" for k in range(100_000))
     found = find_leaks(documents(spark, [filler, f"{filler} {item} {filler}"]), spark.createDataFrame([(1, item)], "item_id long, text string"))
     assert [(r["doc_id"], r["share"]) for r in found.collect()] == [(1, 1.0)]
+
+
+def test_random_letters_are_rejected(spark):
+    rng = random.Random(5)
+    letters = "abcdefghijklmnopqrstuvwxyz"
+
+    def word() -> str:
+        return "".join(rng.choices(letters, k=rng.randint(2, 7)))
+
+    lexicons = {f"l{k:02}": [word() for _ in range(40)] for k in range(20)}
+    rows = [(k, text, lang) for lang, words in lexicons.items() for k, text in enumerate(sentences(words, 60, 1, length=40))]
+    model = fit_language_model(spark.createDataFrame(rows, f"{DOCUMENT}, lang string"))
+    clean = [text for words in lexicons.values() for text in sentences(words, 10, 2, length=40)]
+    noise = [" ".join(word() for _ in range(40)) for _ in range(200)]
+    got = sorted((r["doc_id"], r["rejected"]) for r in identify_languages(documents(spark, clean + noise), model).collect())
+    assert sum(rejected for _, rejected in got[:200]) <= 4
+    assert sum(rejected for _, rejected in got[200:]) >= 180

@@ -27,7 +27,12 @@ DIMENSIONS = 16
 # Labelled documents that a model is fitted on, at most.
 TRAINING_ROWS = 4_000
 
-# A prediction is rejected where its calibrated probability is hardly above that of a guess: under so many times as much.
+# Share of the right predictions for held-out rows that may be rejected.
+REJECT_RIGHT = 0.01
+
+# A text of fewer subwords says too little to doubt it: it is rejected only where its probability is hardly above
+# that of a guess, under so many times as much.
+SHORT_SUBWORDS = 60
 REJECT_CHANCE = 1.2
 
 UNKNOWN = "und"
@@ -45,15 +50,12 @@ class LanguageModel:
     languages: list[str]
     scores: np.ndarray
     bias: np.ndarray
+    reject_below: float = 0.5
 
-    @property
-    def reject_below(self) -> float:
-        """Probability under which a prediction is rejected; even of two languages, one must be likelier than not."""
-        return min(0.5, REJECT_CHANCE / max(1, len(self.languages)))
-
-    def predict(self, column: pa.Array) -> tuple[list[str], np.ndarray]:
-        """Likeliest language and its calibrated probability; ``und`` and 0 without a letter."""
-        names, chances = [], [np.zeros(0)]
+    def predict(self, column: pa.Array) -> tuple[list[str], np.ndarray, np.ndarray]:
+        """Likeliest language, its calibrated probability and whether it is rejected; ``und`` and 0 without a letter."""
+        names, chances, rejected = [], [np.zeros(0)], [np.zeros(0, bool)]
+        short_limit = min(self.reject_below, REJECT_CHANCE / max(1, len(self.languages)))
         for first, end, data, bounds in text_blocks(column):
             rows, buckets = subwords(data, bounds)
             count = np.maximum(np.bincount(rows, minlength=end - first), 1)
@@ -62,7 +64,8 @@ class LanguageModel:
             known = has_letter(data, bounds) if self.languages else np.zeros(end - first, bool)
             names += [self.languages[k] if letter else UNKNOWN for k, letter in zip(chance.argmax(1).tolist(), known.tolist(), strict=True)]
             chances.append(np.where(known, chance.max(1), 0.0))
-        return names, np.concatenate(chances)
+            rejected.append(~known | (chances[-1] < np.where(count < SHORT_SUBWORDS, short_limit, self.reject_below)))
+        return names, np.concatenate(chances), np.concatenate(rejected)
 
 
 def softmax(logits: np.ndarray) -> np.ndarray:
@@ -130,7 +133,7 @@ def bounded_sample(rows: DataFrame, key: Column, most: int) -> DataFrame:
 
 
 def _train(inputs: np.ndarray, targets: np.ndarray, languages: list[str], random: np.random.Generator, epochs: int = 12, batch: int = 32) -> LanguageModel:
-    """Descend on four fifths of the rows; the rest sets the temperature that makes probabilities honest."""
+    """Descend on four fifths of the rows; the rest sets the temperature that makes probabilities honest, and the limit for rejection."""
     if not languages:
         return LanguageModel([], np.zeros((0, BUCKETS)), np.zeros(0))
     order = random.permutation(len(targets))
@@ -156,7 +159,10 @@ def _train(inputs: np.ndarray, targets: np.ndarray, languages: list[str], random
         return -np.log(softmax(logits / temperature)[np.arange(len(held)), targets[held]] + 1e-9).sum()
 
     temperature = min((0.25, 0.35, 0.5, 0.7, 1.0, 1.4, 2.0, 2.8, 4.0), key=loss)
-    return LanguageModel(languages, np.ascontiguousarray((embeddings @ weights).T / temperature, np.float64), bias / temperature)
+    chances = softmax(logits / temperature)
+    right = chances.max(1)[chances.argmax(1) == targets[held]]
+    limit = min(0.5, float(np.quantile(right, REJECT_RIGHT))) if len(right) else 0.5
+    return LanguageModel(languages, np.ascontiguousarray((embeddings @ weights).T / temperature, np.float64), bias / temperature, limit)
 
 
 def identify_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
@@ -168,19 +174,22 @@ def identify_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            names, chances = model.predict(batch.column("text"))
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(names, pa.string()), pa.array(chances), pa.array(chances < model.reject_below)], ["doc_id", "lang_pred", "score", "rejected"])
+            names, chances, rejected = model.predict(batch.column("text"))
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(names, pa.string()), pa.array(chances), pa.array(rejected)], ["doc_id", "lang_pred", "score", "rejected"])
 
     id_type = documents.schema["doc_id"].dataType.simpleString()
     return documents.select("doc_id", "text").mapInArrow(predict, f"doc_id {id_type}, lang_pred string, score double, rejected boolean")
 
 
 def keep_identified(documents: DataFrame, model: LanguageModel) -> DataFrame:
-    """Documents whose language the model can tell, with all their columns."""
+    """Documents whose language the model can tell, with all their columns.
+
+    NULL texts and texts without a letter go; repeated rows stay or go together.
+    """
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield batch.filter(pa.array(model.predict(batch.column("text"))[1] >= model.reject_below))
+            yield batch.filter(pa.array(~model.predict(batch.column("text"))[2]))
 
     return documents.mapInArrow(keep, documents.schema)
 

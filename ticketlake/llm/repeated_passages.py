@@ -270,11 +270,11 @@ def spans_of_words(text: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tu
     return begins[-(-first // CODE_BYTES)], stops[last // CODE_BYTES - 1]
 
 
-def remove_repeats(documents: DataFrame, as_text: bool = False, words: int | None = None) -> DataFrame:
-    """Documents with what is left of their texts.
+def left_over(documents: DataFrame, as_text: bool = False, words: int | None = None) -> DataFrame:
+    """What is left of the texts of documents.
 
-    Returns all columns of ``documents``, then ``repeats``: a struct of
-    ``n_bytes``, ``n_removed``, ``n_spans`` (maximal removed runs) and ``kept``
+    Returns ``row`` (a struct of all columns but ``text``), ``text`` and
+    ``repeats``: a struct of ``n_bytes``, ``n_removed``, ``n_spans`` (maximal removed runs) and ``kept``
     (the remaining bytes, or their text without characters cut in half).  NULL
     and empty texts have nothing to remove; copies of a row lose the same.
 
@@ -313,23 +313,30 @@ def remove_repeats(documents: DataFrame, as_text: bool = False, words: int | Non
             yield pa.RecordBatch.from_arrays([batch.column("row"), texts, pa.StructArray.from_arrays([*map(pa.array, (sizes, removed, runs)), left], ["n_bytes", "n_removed", "n_spans", "kept"])], ["row", "text", "repeats"])
 
     result = f"row {keyed.schema['row'].dataType.simpleString()}, text string, repeats struct<n_bytes:long,n_removed:long,n_spans:long,kept:{'string' if as_text else 'binary'}>"
-    done = squeeze(keyed).join(found, "key", "left").select("row", "text", "spans", "passages").mapInArrow(cut, result)
-    return done.select("row.*", "text", "repeats").select(*documents.columns, "repeats")
+    return squeeze(keyed).join(found, "key", "left").select("row", "text", "spans", "passages").mapInArrow(cut, result)
+
+
+def remove_repeats(documents: DataFrame) -> DataFrame:
+    """Documents with all their columns, then ``repeats`` as in :func:`left_over`; it replaces a column of that name."""
+    others = [F.col("text") if name == "text" else F.col("row").getField(name).alias(name) for name in documents.columns if name.lower() != "repeats"]
+    return left_over(documents).select(*others, "repeats")
 
 
 def cut_repeats(documents: DataFrame) -> DataFrame:
     """Documents without their repeated passages, those of over 50 short words included, with all their columns.
 
     Documents that consist of nothing else are left out; ``n_chars``, where
-    there is one, follows the text.
+    there is one, follows the text.  NULL and empty texts stay as they are;
+    repeated rows are copies of each other, so that they lose what they share.
     """
-    left = remove_repeats(documents, as_text=True, words=PASSAGE_WORDS)
+    left = left_over(documents, as_text=True, words=PASSAGE_WORDS)
     changed = F.col("repeats.n_removed") > 0
     kept = left.where(~changed | (F.trim("repeats.kept") != ""))
-    kept = kept.withColumn("text", F.when(changed, F.col("repeats.kept")).otherwise(F.col("text")))
-    if "n_chars" in documents.columns:
-        kept = kept.withColumn("n_chars", F.when(changed, F.length("text")).otherwise(F.col("n_chars")).cast(documents.schema["n_chars"].dataType))
-    return kept.select(documents.columns)
+    columns = {name: F.col("row").getField(name) for name in documents.columns if name != "text"}
+    if "n_chars" in columns:
+        columns["n_chars"] = F.when(changed, F.length("repeats.kept")).otherwise(columns["n_chars"]).cast(documents.schema["n_chars"].dataType)
+    columns["text"] = F.when(changed, F.col("repeats.kept")).otherwise(F.col("text"))
+    return kept.select(*(columns[name].alias(name) for name in documents.columns))
 
 
 def repeated_passages_job(spark: SparkSession, data_dir: str) -> DataFrame:
