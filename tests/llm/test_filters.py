@@ -8,7 +8,7 @@ import time
 
 import pytest
 
-from ticketlake.llm.decontamination import find_leaks, remove_leaks
+from ticketlake.llm.decontamination import NAME_START, OPEN_START, find_leaks, remove_leaks
 from ticketlake.llm.language import fit_language_model, identify_languages, keep_identified
 from ticketlake.llm.licenses import KEYWORDS, SENTENCES, scan_licenses
 from ticketlake.llm.pages import extract_text, text_blocks_of
@@ -178,6 +178,10 @@ def test_benchmark_items_in_documents(spark):
     assert find_leaks(documents(spark, []), bench).count() == 0
 
 
+def test_text_before_a_name_is_only_read_at_capitals():
+    assert all(pattern.startswith(r"(?=\p{Lu}") for pattern in (NAME_START, OPEN_START))
+
+
 def test_names_at_sentence_starts_and_short_items(spark):
     filler = sentences(WORDS["en"], 1, 6, length=80)[0]
     apples = "{0} has {1} apples. {0} buys {2} more apples. How many apples does {0} have now?"

@@ -33,8 +33,9 @@ UNITS = (
 ).split()
 
 # A capital letter within a sentence starts a name; elsewhere it starts a name or a sentence.
-NAME_START = r"(?<=[\p{L}\p{N},;] )(?=\p{Lu}\p{Ll})"
-OPEN_START = r"(?<![\p{L}\p{N}@])(?=\p{Lu}\p{Ll})"
+# The capital comes first in the patterns: few places have one, and only there is the text before it read.
+NAME_START = r"(?=\p{Lu}\p{Ll})(?<=[\p{L}\p{N},;] )"
+OPEN_START = r"(?=\p{Lu}\p{Ll})(?<![\p{L}\p{N}@])"
 WINDOWS = "array<struct<at:int,window:bigint,held:array<string>>>"
 WORD = r"[@^]?\p{L}+|\p{N}+(?:[.,]\p{N}+)*"
 
