@@ -178,6 +178,18 @@ def test_benchmark_items_in_documents(spark):
     assert find_leaks(documents(spark, []), bench).count() == 0
 
 
+def test_texts_stay_in_place_when_leaks_are_dropped(spark, capsys):
+    bench = spark.createDataFrame([(7, QUESTION)], "item_id int, text string")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        left = remove_leaks(documents(spark, [QUESTION, None, "x"]), bench)
+        left.explain()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert "SortMergeJoin" not in capsys.readouterr().out
+    assert sorted(r["doc_id"] for r in left.collect()) == [1, 2]
+
+
 def test_text_before_a_name_is_only_read_at_capitals():
     assert all(pattern.startswith(r"(?=\p{Lu}") for pattern in (NAME_START, OPEN_START))
 

@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ticketlake.sources.tables import read_table
+from ticketlake.sources.tables import read_table, rows_without, stored
 
 WINDOW_WORDS = 5
 MIN_SHARE = 0.75
@@ -154,8 +154,8 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, min_share: float = MI
 
 def remove_leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     """Documents that hold no benchmark item, with all their columns."""
-    leaked = find_leaks(documents, benchmark).select("doc_id").distinct()
-    return documents.join(leaked, "doc_id", "left_anti").select(documents.columns)
+    leaked = stored(find_leaks(documents, benchmark).select("doc_id").distinct(), "leaked")
+    return rows_without(documents, documents["doc_id"], leaked)
 
 
 def benchmark_leaks_job(spark: SparkSession, data_dir: str) -> DataFrame:
