@@ -8,7 +8,7 @@ import time
 
 import pytest
 
-from ticketlake.llm.decontamination import NAME_START, OPEN_START, find_leaks, remove_leaks
+from ticketlake.llm.decontamination import NAME_START, OPEN_START, document_windows, find_leaks, remove_leaks
 from ticketlake.llm.language import fit_language_model, identify_languages, keep_identified
 from ticketlake.llm.licenses import KEYWORDS, SENTENCES, scan_licenses
 from ticketlake.llm.pages import extract_text, text_blocks_of
@@ -292,6 +292,12 @@ def test_leaks_in_a_very_long_text(spark):
     assert [(r["doc_id"], r["share"]) for r in found.collect()] == [(1, 1.0)]
 
 
+def test_windows_are_not_sliced_from_all_words(spark):
+    windows = document_windows(documents(spark, ["one two three four five six"]), [5])
+    assert [r["doc_words"] for r in windows.collect()] == ["one two three four five".split(), "two three four five six".split()]
+    assert "slice(" not in windows._jdf.queryExecution().executedPlan().toString()
+
+
 def test_random_letters_are_rejected(spark):
     rng = random.Random(5)
     letters = "abcdefghijklmnopqrstuvwxyz"

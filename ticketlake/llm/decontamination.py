@@ -72,7 +72,9 @@ def open_code(word: Column, known: Column) -> Column:
 
 def windows_at(words: str, codes: str, starts: Column, size: int) -> Column:
     """Place, hash and words of the windows of ``size`` codes that begin at the given places."""
-    return F.transform(starts, lambda k: F.struct(k.alias("at"), F.xxhash64(*(F.get(codes, k + i) for i in range(size))).alias("window"), F.slice(words, k + 1, size).alias("held")))
+    # Words are taken one by one, which costs less than a slice of the array for each window.
+    taken = lambda column, k: [F.get(column, k + i) for i in range(size)]
+    return F.transform(starts, lambda k: F.struct(k.alias("at"), F.xxhash64(*taken(codes, k)).alias("window"), F.array(*taken(words, k)).alias("held")))
 
 
 def all_windows(words: str, size: int, held: str | None = None) -> Column:
