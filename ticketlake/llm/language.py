@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ticketlake.llm.texts import text_blocks
+from ticketlake.llm.texts import releasing, text_blocks
 from ticketlake.sources.tables import read_table
 
 BUCKETS = 1 << 13
@@ -104,6 +104,7 @@ def fit_language_model(labelled: DataFrame, rows: int = TRAINING_ROWS, seed: int
     usable = labelled.where("text IS NOT NULL AND lang IS NOT NULL").select("doc_id", "text", "lang")
     sample = bounded_sample(usable, F.xxhash64("doc_id"), rows)
 
+    @releasing
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first, end, data, bounds in text_blocks(batch.column("text")):
@@ -172,6 +173,7 @@ def identify_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
     rejected.  Repeated rows are predicted alike; other columns are left out.
     """
 
+    @releasing
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             names, chances, rejected = model.predict(batch.column("text"))
@@ -187,6 +189,7 @@ def keep_identified(documents: DataFrame, model: LanguageModel) -> DataFrame:
     NULL texts and texts without a letter go; repeated rows stay or go together.
     """
 
+    @releasing
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             yield batch.filter(pa.array(~model.predict(batch.column("text"))[2]))
